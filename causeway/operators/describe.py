@@ -54,12 +54,10 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quarts = (
-        exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["column_name"])
-        .groupBy("column_name")
-        .pivot("q", [0.25, 0.5, 0.75])
-        .agg(F.first("value"))
-        .withColumnsRenamed({"0.25": "p25", "0.5": "p50", "0.75": "p75"})
+    quarts = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["column_name"]).groupBy("column_name").agg(
+        F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("p25"),
+        F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("p50"),
+        F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("p75"),
     )
     return moments.join(quarts, "column_name", "left").select(
         "column_name",
@@ -218,18 +216,12 @@ def kernel_density(
 def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers at the last values within 1.5·IQR, and outlier counts per group."""
     by = list(by)
-    q = (
-        exact_quantiles(df, value, [0.25, 0.5, 0.75], by=by)
-        .groupBy(*by)
-        .pivot("q", [0.25, 0.5, 0.75])
-        .agg(F.first("value"), F.first("n"))
-    )
-    q = q.select(
-        *by,
-        F.col("0.25_first(value)").alias("q1"),
-        F.col("0.5_first(value)").alias("median"),
-        F.col("0.75_first(value)").alias("q3"),
-        F.col("0.25_first(n)").alias("n"),
+    qv = exact_quantiles(df, value, [0.25, 0.5, 0.75], by=by)
+    q = qv.groupBy(*by).agg(
+        F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
+        F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("median"),
+        F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"),
+        F.max("n").alias("n"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     v = F.col(value)
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
