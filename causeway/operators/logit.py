@@ -46,10 +46,6 @@ class LogitModel:
     history: list = field(default_factory=list)
 
 
-# Up to this many models per pass, coefficients are inlined as literals.
-LITERAL_MODELS = 16
-
-
 def _softplus(x: F.Column) -> F.Column:
     return F.when(x > 0, x + F.log1p(F.exp(-x))).otherwise(F.log1p(F.exp(x)))
 
@@ -58,22 +54,13 @@ def _pass(cells: DataFrame, features: Sequence[str], n_col: str, s_col: str, coe
     """One aggregate: log-likelihood, gradient and Hessian of each model at its coefficients."""
     p = len(features)
     spark = cells.sparkSession
-    if len(coefs) <= LITERAL_MODELS:
-        # Few models: coefficients enter as literals, no join needed.
-        joined = cells.where(F.col("_model").isin(*[int(m) for m in coefs]))
-        bcols = []
-        for j in range(p):
-            expr = None
-            for m, b in coefs.items():
-                cond = F.col("_model") == int(m)
-                expr = F.when(cond, F.lit(float(b[j]))) if expr is None else expr.when(cond, F.lit(float(b[j])))
-            bcols.append(expr)
-    else:
-        table = pd.DataFrame({"_model": [int(m) for m in coefs]})
-        for j in range(p):
-            table[f"_b{j}"] = [float(coefs[m][j]) for m in coefs]
-        joined = cells.join(F.broadcast(spark.createDataFrame(table)), "_model")
-        bcols = [F.col(f"_b{j}") for j in range(p)]
+    # The coefficient table is joined rather than inlined as literals, so the
+    # generated code is the same in every pass and is compiled once.
+    table = pd.DataFrame({"_model": [int(m) for m in coefs]})
+    for j in range(p):
+        table[f"_b{j}"] = [float(coefs[m][j]) for m in coefs]
+    joined = cells.join(F.broadcast(spark.createDataFrame(table)), "_model")
+    bcols = [F.col(f"_b{j}") for j in range(p)]
     eta = F.lit(0.0)
     for j, f in enumerate(features):
         eta = eta + bcols[j] * F.col(f)
@@ -112,40 +99,41 @@ def _penalty(m: LogitModel, beta: np.ndarray) -> float:
     return m.l1 * float(np.abs(slopes).sum()) + 0.5 * m.l2 * float((slopes**2).sum())
 
 
-def _l1_quadratic(h: np.ndarray, g: np.ndarray, beta: np.ndarray, l1: float, l2: float, idx: np.ndarray) -> np.ndarray:
-    """Minimise ½(b−β)'H(b−β) − g'(b−β) + (l2/2)Σb² + l1Σ|b| over slopes by cyclic coordinate descent."""
+def _l1_batch(h: np.ndarray, g: np.ndarray, beta: np.ndarray, l1: np.ndarray, l2: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """Proximal Newton step for many models at once.
+
+    Minimises ½(b−β)'H(b−β) − g'(b−β) + (l2/2)Σb² + l1·Σ|b| over slopes (column
+    0 is the free intercept) by cyclic coordinate descent, vectorised across
+    models: arrays are (models, p, p), (models, p) and (models,).
+    """
     b = beta.copy()
-    hk = h[np.ix_(idx, idx)]
-    gk = g[idx]
-    bk = b[idx].copy()
-    base = bk.copy()
-    for _ in range(2000):
-        max_change = 0.0
-        for a in range(len(idx)):
-            j = idx[a]
-            # Gradient of the smooth part at the current point, excluding the diagonal term.
-            grad = -gk[a] + hk[a] @ (bk - base) - hk[a, a] * (bk[a] - base[a])
-            denom = hk[a, a]
-            if j == 0:
-                new = base[a] - grad / denom if denom > 0 else bk[a]
+    m, p = beta.shape
+    diag = np.einsum("mii->mi", h)
+    for _ in range(1000):
+        max_change = np.zeros(m)
+        for a in range(p):
+            d = b - beta
+            r = -g[:, a] + np.einsum("mj,mj->m", h[:, a, :], d) - diag[:, a] * d[:, a]
+            if a == 0:
+                safe = np.where(diag[:, 0] > 0, diag[:, 0], 1.0)
+                new = np.where(diag[:, 0] > 0, beta[:, 0] - r / safe, b[:, 0])
             else:
-                denom = denom + l2
-                z = hk[a, a] * base[a] - grad
-                new = np.sign(z) * max(abs(z) - l1, 0.0) / denom if denom > 0 else 0.0
-            change = abs(new - bk[a])
-            max_change = max(max_change, change)
-            bk[a] = new
-        if max_change < 1e-13 * (1 + np.abs(bk).max()):
+                z = diag[:, a] * beta[:, a] - r
+                denom = diag[:, a] + l2
+                safe = np.where(denom > 0, denom, 1.0)
+                new = np.where(denom > 0, np.sign(z) * np.maximum(np.abs(z) - l1, 0.0) / safe, 0.0)
+            new = np.where(mask[:, a], new, 0.0)
+            max_change = np.maximum(max_change, np.abs(new - b[:, a]))
+            b[:, a] = new
+        if np.all(max_change < 1e-11 * (1 + np.abs(b).max(axis=1))):
             break
-    b[idx] = bk
     return b
 
 
-def _step(m: LogitModel, st: dict) -> np.ndarray:
+def _newton_step(m: LogitModel, st: dict) -> np.ndarray:
+    """Newton step of the unpenalised or ridge-penalised objective over the model's columns."""
     idx = np.flatnonzero(m.mask)
     beta = m.beta
-    if m.l1 > 0:
-        return _l1_quadratic(st["h"], st["g"], beta, m.l1, m.l2, idx)
     h = st["h"][np.ix_(idx, idx)].copy()
     g = st["g"][idx].copy()
     if m.l2 > 0:
@@ -186,6 +174,7 @@ def fit_logits(
         if not active:
             break
         stats = _pass(cells, features, n_col, s_col, {k: pending[k] for k in active})
+        accepted = []
         for k in list(active):
             m = models[k]
             st = stats.get(k)
@@ -202,16 +191,35 @@ def fit_logits(
                     m.converged = True
                     active.discard(k)
                 continue
-            decrease = m.objective - obj
+            m.history.append(m.objective - obj)
             m.beta, m.objective, m.loglik = trial, obj, st["ll"]
             m.hessian, m.n, m.s = st["h"], st["n"], st["s"]
-            new = _step(m, st)
+            accepted.append(k)
+        l1_keys = [k for k in accepted if models[k].l1 > 0]
+        steps = {k: _newton_step(models[k], stats[k]) for k in accepted if models[k].l1 <= 0}
+        if l1_keys:
+            new = _l1_batch(
+                np.stack([stats[k]["h"] for k in l1_keys]),
+                np.stack([stats[k]["g"] for k in l1_keys]),
+                np.stack([models[k].beta for k in l1_keys]),
+                np.array([models[k].l1 for k in l1_keys]),
+                np.array([models[k].l2 for k in l1_keys]),
+                np.stack([models[k].mask for k in l1_keys]),
+            )
+            steps.update({k: new[i] for i, k in enumerate(l1_keys)})
+        for k in accepted:
+            m = models[k]
+            new = steps[k]
+            decrease = m.history[-1]
             step = np.max(np.abs(new - m.beta))
             scale = 1 + np.max(np.abs(m.beta))
             # Converged when the step is negligible, or when the objective no longer
             # moves and the step is small (a flat, penalised direction can leave
             # rounding-level steps). Under separation the steps stay large.
-            flat = np.isfinite(decrease) and decrease <= 1e-12 * max(1.0, abs(obj)) and step < 1e-3 * scale
+            flat = np.isfinite(decrease) and decrease <= 1e-12 * max(1.0, abs(m.objective)) and step < 1e-3 * scale
+            if m.l1 > 0 and len(m.history) > 1:
+                # With an L1 penalty any minimiser will do, so the objective decides.
+                flat = flat or (np.isfinite(decrease) and decrease <= 1e-10 * max(1.0, abs(m.objective)))
             if step < tol * scale or flat:
                 m.converged = True
                 active.discard(k)

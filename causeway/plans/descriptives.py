@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from causeway.functions.codes import make_month
 from causeway.operators.describe import rates_by_dimension, shares_by_dimension
 from causeway.operators.ranking import exact_quantiles
+from causeway.plans.preparation import ANALYSIS_PANEL_CTE
 from causeway.plans.study import bands, current_table, education_band, panel_table, tables
 from causeway.session import collect_small, small
 
@@ -171,3 +172,81 @@ def approx_distinct_persons(spark: SparkSession, data_dir: str, rsd: float = 0.0
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.approx_count_distinct(person, rsd).cast("bigint").alias("persons"),
     )
+
+
+# Reference SQL (DuckDB) for the descriptive jobs; test oracles over the same tables.
+
+EDUCATION_BAND_CTE = """
+edu_bands AS (SELECT lo, hi, label FROM code_bands WHERE dimension = 'education'),
+banded AS (
+  SELECT p.*, (SELECT b.label FROM edu_bands b WHERE p.eeducate BETWEEN b.lo AND b.hi ORDER BY b.lo LIMIT 1) AS education
+  FROM panel p
+)"""
+
+PARTICIPATION_COUNTS_SQL = "WITH " + ANALYSIS_PANEL_CTE + "," + EDUCATION_BAND_CTE + """,
+stacked AS (
+  SELECT 'state' AS dimension, state AS level, rm_lfp FROM banded
+  UNION ALL SELECT 'education', education, rm_lfp FROM banded
+), counts AS (SELECT dimension, level, rm_lfp, count(*) AS n FROM stacked GROUP BY ALL)
+SELECT dimension, level, rm_lfp, n, n / sum(n) OVER (PARTITION BY dimension, level) AS share FROM counts"""
+
+PARTICIPATION_RATES_SQL = "WITH " + ANALYSIS_PANEL_CTE + "," + EDUCATION_BAND_CTE + """,
+stacked AS (
+  SELECT 'state' AS dimension, state AS level, rm_lfp, person_id, NULL::INT AS band_pos FROM banded
+  UNION ALL SELECT 'education', education, rm_lfp, person_id,
+         CASE WHEN education IS NULL THEN 1000 ELSE
+           (SELECT count(*) FROM edu_bands b2 WHERE b2.lo <= (SELECT min(b.lo) FROM edu_bands b WHERE b.label = banded.education)) END
+  FROM banded
+  UNION ALL SELECT 'treated', CAST(treated AS VARCHAR), rm_lfp, person_id, NULL FROM banded
+), agg AS (
+  SELECT dimension, level, min(band_pos) AS band_pos, count(*) AS n, count(DISTINCT person_id) AS persons, avg(rm_lfp) AS rate
+  FROM stacked GROUP BY dimension, level
+)
+SELECT dimension, level,
+       CAST(row_number() OVER (PARTITION BY dimension ORDER BY band_pos NULLS LAST, level NULLS LAST) AS INT) AS sort_order,
+       n, persons, rate
+FROM agg"""
+
+PARTICIPATION_TREND_SQL = "WITH " + ANALYSIS_PANEL_CTE + """
+SELECT p.date, p.state, s.role, count(*) AS n, avg(p.rm_lfp) AS rate
+FROM panel p LEFT JOIN state_codes s ON p.state = s.state_name
+GROUP BY p.date, p.state, s.role"""
+
+TREATED_VS_CONTROL_TREND_SQL = "WITH " + ANALYSIS_PANEL_CTE + """,
+monthly AS (
+  SELECT p.date, p.state, s.role, count(*) AS n, sum(p.rm_lfp) AS y
+  FROM panel p JOIN state_codes s ON p.state = s.state_name GROUP BY ALL
+), control AS (SELECT date, sum(n) AS control_n, sum(y) AS cy FROM monthly WHERE role = 'control' GROUP BY date),
+focus AS (SELECT state AS focus_state, date, n AS focus_n, y AS fy FROM monthly WHERE role = 'treated'),
+focus_states AS (
+  SELECT s.state_name AS focus_state, min(c.start_date) AS policy_start
+  FROM state_codes s LEFT JOIN policy_calendar c ON s.state_code = c.state_code
+  WHERE s.role = 'treated' GROUP BY s.state_name
+), keys AS (
+  SELECT t.focus_state, c.date FROM focus_states t, control c
+  UNION SELECT focus_state, date FROM focus
+)
+SELECT k.focus_state, k.date, coalesce(f.focus_n, 0) AS focus_n, f.fy / f.focus_n AS focus_rate,
+       coalesce(c.control_n, 0) AS control_n, c.cy / c.control_n AS control_rate, t.policy_start
+FROM keys k LEFT JOIN focus f USING (focus_state, date) LEFT JOIN control c USING (date)
+LEFT JOIN focus_states t USING (focus_state)"""
+
+STATE_PERIOD_CROSSTAB_SQL = "WITH " + ANALYSIS_PANEL_CTE + """,
+grid AS (SELECT DISTINCT state, pp AS post_policy FROM panel, (VALUES (0), (1)) v(pp))
+SELECT g.state, CAST(g.post_policy AS INT) AS post_policy,
+       count(p.rec_id) FILTER (WHERE p.rm_lfp = 0) AS n_out,
+       count(p.rec_id) FILTER (WHERE p.rm_lfp = 1) AS n_in
+FROM grid g LEFT JOIN panel p ON p.state = g.state AND p.post_policy = g.post_policy
+GROUP BY g.state, g.post_policy"""
+
+EVENT_TIME_PARTICIPATION_SQL = "WITH " + ANALYSIS_PANEL_CTE + """
+SELECT birth, treated, count(*) AS n, count(DISTINCT person_id) AS persons, avg(rm_lfp) AS rate
+FROM panel WHERE birth BETWEEN -12 AND 24 GROUP BY birth, treated"""
+
+WEIGHT_QUANTILES_SQL = "WITH " + ANALYSIS_PANEL_CTE + """
+SELECT state, q, n, value FROM (
+""" + "\nUNION ALL\n".join(
+    f"  SELECT state, CAST({q} AS DOUBLE) AS q, count(*) AS n, quantile_cont(wpfinwgt, {q}) AS value "
+    f"FROM panel WHERE wpfinwgt IS NOT NULL GROUP BY state"
+    for q in WEIGHT_PROBS
+) + "\n)"
