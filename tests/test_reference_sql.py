@@ -3,7 +3,7 @@
 import pytest
 
 from causeway.plans import descriptives, preparation
-from tests.helpers import duck, duck_rows, spark_rows
+from tests.helpers import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
     (preparation.ingest_survey_deliveries, preparation.CURRENT_PERSON_MONTHS_SQL),
@@ -33,5 +33,4 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     df = job(spark, str(path))
     got = spark_rows(df, digits=6)
     want = duck_rows(duck(path), sql, df.columns, digits=6)
-    assert len(got) == len(want)
-    assert got == want
+    assert_same_rows(got, want)
