@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from causeway.session import shared_dir
+
 
 
 def _cols(names) -> list[Column]:
@@ -39,11 +41,18 @@ def positions(
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _cols(by) + order_cols
+    # The numbered rows are read twice, for the per-task counts and for the
+    # join. Each range exchange samples its own bounds, and column pruning keeps
+    # the two reads from sharing one exchange, so the two could split rows
+    # differently. A reliable checkpoint fixes one numbering for both reads and
+    # for any recomputation after a lost executor.
+    shared_dir(spark)
     local = (
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_rid", F.monotonically_increasing_id())
+        .checkpoint()
     )
     stats = local.groupBy("_pid", *by).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_rid").alias("_first")

@@ -2,7 +2,8 @@
 
 Trees are grown by MLlib on the cluster. Splits into training and held-out
 rows come from a distributed rank of a row hash, so their sizes are exact and
-do not depend on partitioning.
+do not depend on partitioning. Boosted trees train on rows balanced by SMOTE;
+the held-out rows are set aside before balancing and hold no synthetic rows.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from causeway.operators.linear import small_frame
 from causeway.operators.moments import Term
+from causeway.operators.oversample import smote
 from causeway.operators.resample import assign_folds, exact_split
 from causeway.operators.trees import (
     collapsed_at,
@@ -40,6 +42,11 @@ FOREST_TREES = 100
 FOREST_DEPTH = 16
 MAX_BINS = 64
 UNBOUNDED_DEPTH = 30  # MLlib's limit on tree depth
+SMOTE_NEIGHBOURS = 5
+BOOST_ROUNDS = 200
+BOOST_DEPTH = 3
+BOOST_STEP = 0.05
+BOOST_SUBSAMPLE = 0.8
 _MODELS: dict = {}
 _LOCK = threading.RLock()
 
@@ -272,3 +279,44 @@ def pruned_tree_cv(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     rows = [{"alpha": float(a), "leaves": int(l), "mean_accuracy": float(m), "is_best": i == best}
             for i, (a, l, m) in enumerate(zip(alphas, leaves, means))]
     return small_frame(spark, rows, PRUNE_SCHEMA)
+
+
+def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of the participation forest balanced by SMOTE with five neighbours.
+
+    The 30% holdout of the forest is removed first. Neighbours are searched on
+    the standardised features; age is the enumerated probe column. Returns ``rec_id, synthetic, y, features...``; rows with
+    ``synthetic = 0`` are the original training rows.
+    """
+    split, names = _split(spark, data_dir, 0.3, False, "forest_split")
+
+    def build():
+        train = split.where(F.col("is_test") == 0).drop("is_test")
+        return smote(train, names, "y", ["rec_id"], "tage", k=SMOTE_NEIGHBOURS, seed=SEED)
+
+    return _memo(spark, data_dir, "smote_train", build)
+
+
+def smote_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """200 rounds of depth-3 boosted trees on the log-loss, trained on SMOTE-balanced rows.
+
+    Learning rate 0.05 and a row subsample of 0.8 per round. Scored on the
+    held-out original rows; ``mse`` of 0/1 predictions is ``1 − accuracy``.
+    """
+    split, names = _split(spark, data_dir, 0.3, False, "forest_split")
+    balanced = smote_oversample(spark, data_dir)
+    train = _assemble(balanced, names)
+    gbt = GBTClassifier(
+        labelCol="y", featuresCol="features", lossType="logistic", maxIter=BOOST_ROUNDS, maxDepth=BOOST_DEPTH,
+        stepSize=BOOST_STEP, subsamplingRate=BOOST_SUBSAMPLE, maxBins=MAX_BINS, minInstancesPerNode=1,
+        featureSubsetStrategy="all", seed=SEED,
+    )
+    model = gbt.fit(train)
+    test = _assemble(split.where(F.col("is_test") == 1), names)
+    scored = model.transform(test).agg(
+        F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("y")).cast("double")).alias("acc")
+    ).first()
+    acc = scored["acc"]
+    row = {"n_train": balanced.count(), "n_test": int(scored["n"]), "accuracy": acc,
+           "mse": 1 - acc if acc is not None else None}
+    return small_frame(spark, [row], HOLDOUT_SCHEMA)
