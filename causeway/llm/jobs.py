@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from causeway.llm import decontamination, packing, sharding, token_counts
+from causeway.llm import decontamination, language_id, packing, sharding, token_counts
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +45,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
     return packing.pack_documents(_documents(spark, data_dir), _vocabulary("word_bpe_49k.json"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones; the rest are held out."""
+    docs = _documents(spark, data_dir).select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    network = language_id.train(docs.where(~held_out))
+    return language_id.predict(docs.select("doc_id", held_out.alias("held_out"), "text"), network).drop("text")
