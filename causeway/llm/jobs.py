@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from causeway.llm import decontamination, language_id, packing, sharding, token_counts
+from causeway.llm import decontamination, language_id, minhash, packing, sharding, token_counts
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +53,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     network = language_id.train(docs.where(~held_out))
     return language_id.predict(docs.select("doc_id", held_out.alias("held_out"), "text"), network).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents and the one of each that is kept."""
+    return minhash.near_duplicates(_documents(spark, data_dir), percent=75)
