@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from causeway.llm import decontamination, language_id, minhash, packing, sharding, token_counts
+from causeway.llm import decontamination, language_id, minhash, packing, sharding, token_counts, vectors
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +58,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents and the one of each that is kept."""
     return minhash.near_duplicates(_documents(spark, data_dir), percent=75)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.95 or more."""
+    return vectors.near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), cosine=0.95)
