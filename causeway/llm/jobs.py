@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from causeway.llm import decontamination, language_id, minhash, packing, sharding, token_counts, vectors
+from causeway.llm import decontamination, language_id, markov, minhash, packing, sharding, token_counts, vectors
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +63,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.95 or more."""
     return vectors.near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), cosine=0.95)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of every document, learned from six sevenths of them; the rest are held out."""
+    docs = _documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return markov.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")))
