@@ -137,12 +137,12 @@ def _merge(a: list[list[int]], b: list[list[int]]) -> list[list[int]]:
     return out
 
 
-def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, carry: tuple[str, ...] = ()) -> DataFrame:
     """Benchmark passages in every whole text: doc_id, text, n_words, spans (of hit words, [start, end)), items.
 
     ``items`` has item_id and text. A window is ``window`` consecutive words of an item; a shorter item is one window
     as a whole. A null text has no words. Items without words or without an id are ignored; repeated items count
-    once. Each row of ``docs`` gives one row, repeated ids too; other columns are ignored.
+    once. Each row of ``docs`` gives one row, repeated ids too. Of its other columns, those named in ``carry`` stay.
     """
     known = items.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(F.col("item_id").cast("long").alias("item_id"), utf8("text").alias("text"))
     blocks = groups_for(known.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0], BLOCK_BYTES)
@@ -152,8 +152,9 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
         F.lit(0).cast("long").alias("n_words"),
         F.lit(None).cast("array<array<int>>").alias("spans"),
         F.lit(None).cast("array<long>").alias("items"),
+        *carry,
     )
-    schema = "doc_id long, text binary, n_words long, spans array<array<int>>, items array<long>"
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out.schema)
     for block in range(blocks):
         part = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         own = [(row.item_id, words_of(bytes(row.text))) for row in part.toLocalIterator()]
@@ -172,14 +173,14 @@ def _scan_block(items: list[tuple[int, list[bytes]]], window: int):
                 counts.append(len(words))
                 spans.append(_merge(before, hit) if before else hit)
                 found.append(sorted({*(earlier or ()), *own}))
-            yield {"doc_id": batch["doc_id"], "text": batch["text"], "n_words": counts, "spans": spans, "items": found}
+            yield batch | {"n_words": counts, "spans": spans, "items": found}
 
     return rows_of
 
 
-def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, coverage: float = 0.05) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, coverage: float = 0.05, carry: tuple[str, ...] = ()) -> DataFrame:
     """Adds n_hit and contaminated to the hits: at least ``coverage`` of a document's words lie in item windows."""
-    hits = benchmark_hits(docs, items, window)
+    hits = benchmark_hits(docs, items, window, carry)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s[1] - s[0])
     return hits.withColumn("n_hit", n_hit).withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(coverage) * F.col("n_words")))
 

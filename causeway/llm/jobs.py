@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from causeway.llm import decontamination, language_id, markov, minhash, packing, sharding, token_counts, vectors
+from causeway.llm import decontamination, language_id, markov, minhash, packing, passages, repeats, sharding, token_counts, vectors
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,20 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     return markov.score_texts(docs.select("doc_id", "text", held_out.alias("held_out")))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones, as sizes and a digest."""
+    cut = repeats.remove_repeats(_documents(spark, data_dir))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate passages of 50 words or more that earlier documents have too, and every text without them."""
+    return passages.remove_repeated_passages(_documents(spark, data_dir))

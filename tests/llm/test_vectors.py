@@ -54,7 +54,8 @@ def test_odd_rows(spark):
 
 def test_trees_cover_their_points():
     points = vectors._unit(_clustered(3, 700))
-    tree = vectors.CoverTree(points)
-    assert (np.sort(tree.order) == np.arange(700)).all()
+    order, levels = vectors.nest(points)
+    tree = vectors.CoverTree(points[order], levels)
+    assert (np.sort(order) == np.arange(700)).all()
     for radius, lows, highs, own in zip(vectors.RADII, tree.lows, tree.highs, tree.radii):
         assert (own <= radius + 1e-9).all() and highs[-1] == 700 and (lows[1:] == highs[:-1]).all()
