@@ -18,41 +18,45 @@ from causeway.llm.steps import groups_for, written
 
 CELL_VECTORS = 4096
 PIVOT_SAMPLE = 2048
-RADII = (1.0, 0.5, 0.25, 0.125)
+RADII = (0.5, 0.25, 0.125)
 _PAIRS = 200_000  # compared at once
 _SLACK = 1e-9  # bounds allow for rounding; the last comparison is by cosine
 
 
+def nest(points: np.ndarray, radii: tuple[float, ...] = RADII) -> tuple[np.ndarray, np.ndarray]:
+    """Order of unit vectors in which every node is a slice, and by level the number of each vector's node."""
+    order, starts = np.arange(len(points)), np.array([0])
+    levels = []
+    for radius in radii:
+        parts: list[np.ndarray] = []
+        for lo, hi in zip(starts, [*starts[1:], len(order)]):
+            members = order[lo:hi]
+            own = points[members]
+            while len(members) > 1:
+                near = own @ own[0] >= 1 - radius * radius / 2
+                near[0] = True  # the first point is the centre
+                parts.append(members[near])
+                members, own = members[~near], own[~near]
+            if len(members):
+                parts.append(members)
+        sizes = [len(p) for p in parts]
+        order = np.concatenate(parts)
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
+        levels.append(np.repeat(np.arange(len(parts)), sizes))
+    return order, np.array(levels)
+
+
 class CoverTree:
     """Unit vectors in tree order, and by level the nodes as slices of that order with centre and covering radius."""
 
-    def __init__(self, points: np.ndarray, radii: tuple[float, ...] = RADII):
-        order, starts = np.arange(len(points)), np.array([0])
-        cuts = []
-        for radius in radii:
-            parts, sizes = [], []
-            for lo, hi in zip(starts, [*starts[1:], len(order)]):
-                members = order[lo:hi]
-                while len(members) > 1:
-                    near = points[members] @ points[members[0]] >= 1 - radius * radius / 2
-                    near[0] = True  # the first point is the centre
-                    parts.append(members[near])
-                    sizes.append(len(parts[-1]))
-                    members = members[~near]
-                if len(members):
-                    parts.append(members)
-                    sizes.append(1)
-            order = np.concatenate(parts) if parts else order
-            starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
-            cuts.append(starts)
-        self.order, self.points = order, np.ascontiguousarray(points[order])
-        self.lows = [*cuts, np.arange(len(order))]
-        self.highs = [np.append(c[1:], len(order)) for c in self.lows]
+    def __init__(self, points: np.ndarray, levels: np.ndarray):
+        self.points = np.ascontiguousarray(points)
+        self.lows = [*(np.flatnonzero(np.diff(level, prepend=-1)) for level in levels), np.arange(len(points))]
+        self.highs = [np.append(lows[1:], len(points)) for lows in self.lows]
         self.radii = []
         for lows, highs in zip(self.lows, self.highs):
             centre = np.repeat(lows, highs - lows)
-            far = np.linalg.norm(self.points - self.points[centre], axis=1)
-            self.radii.append(np.maximum.reduceat(far, lows) if len(far) else far)
+            self.radii.append(np.maximum.reduceat(np.linalg.norm(self.points - self.points[centre], axis=1), lows))
         #: By level: the first child of each node, and the number of its children.
         self.first = [np.searchsorted(below, lows) for lows, below in zip(self.lows, self.lows[1:])]
         self.children = [np.diff(np.append(f, len(below))) for f, below in zip(self.first, self.lows[1:])]
@@ -77,13 +81,12 @@ def matches(a: CoverTree, b: CoverTree, cosine: float, weight_a: np.ndarray, wei
     links: list[tuple[np.ndarray, np.ndarray]] = []
     sum_a, sum_b = np.append(0, np.cumsum(weight_a)), np.append(0, np.cumsum(weight_b))
     last = len(a.lows) - 1
-    block = max(1, _PAIRS * 10 // max(1, len(b.lows[0])))
     todo = []
-    for at in range(0, len(a.lows[0]), block):  # the first level: all pairs of its nodes, by one matrix product
-        own = slice(at, at + block)
-        square = 2 - 2 * (a.points[a.lows[0][own]] @ b.points[b.lows[0]].T)
-        near = square <= (a.radii[0][own, None] + b.radii[0][None, :] + reach + _SLACK) ** 2
-        i, j = np.nonzero(near)
+    tops_a, tops_b = (tree.points[tree.lows[0]].astype(np.float32) for tree in (a, b))
+    # The first level: all pairs of its nodes, by matrix products in single precision and a bound with room for that.
+    least = 1 - (a.radii[0] + b.radii[0].max() + reach) ** 2 / 2 - 1e-5
+    for at in range(0, len(tops_a), 512):
+        i, j = np.nonzero(tops_a[at : at + 512] @ tops_b.T >= least[at : at + 512, None].astype(np.float32))
         todo.append((0, i + at, j))
     while todo:
         level, i, j = todo.pop()
@@ -183,7 +186,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFram
 
 
 def _cells(distinct: DataFrame, cosine: float) -> DataFrame:
-    """Each vector once per pair of cells (low, high) that may hold a match: dim, low, high, cell, node, copies, v.
+    """Each vector once per pair of cells (low, high) that may hold a match: dim, low, high, cell, node, copies, v, and
+    the vector's place in the cover tree of its cell.
 
     A cell is what lies nearest to one pivot, cut into parts where that is too much for one task.
     """
@@ -216,7 +220,14 @@ def _cells(distinct: DataFrame, cosine: float) -> DataFrame:
     meeting = spark.createDataFrame(pairs, "dim int, pivot int, part int, cell int, low int, high int")
     cuts = spark.createDataFrame([(r.dim, r.pivot, groups_for(r.n, 2 * CELL_VECTORS)) for r in around], "dim int, pivot int, parts int")
     dealt = placed.join(cuts, ["dim", "pivot"]).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    return dealt.join(meeting, ["dim", "pivot", "part"]).select("dim", "low", "high", "cell", "node", "copies", "v")
+
+    def plant(rows: pd.DataFrame) -> pd.DataFrame:
+        order, levels = nest(_unit(rows["v"]))
+        return rows[["dim", "pivot", "part", "node", "copies", "v"]].iloc[order].assign(place=np.arange(len(rows)), levels=list(levels.T))
+
+    schema = "dim int, pivot int, part int, node long, copies long, v array<double>, place int, levels array<int>"
+    trees = written(dealt.groupBy("dim", "pivot", "part").applyInPandas(plant, schema), "trees")
+    return trees.join(meeting, ["dim", "pivot", "part"]).select("dim", "low", "high", "cell", "place", "levels", "node", "copies", "v")
 
 
 def _compare(cosine: float):
@@ -225,19 +236,18 @@ def _compare(cosine: float):
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sides = []
         for cell in sorted({rows["low"].iloc[0], rows["high"].iloc[0]}):
-            own = rows[rows["cell"] == cell].sort_values("node")
-            tree = CoverTree(_unit(own["v"])) if len(own) else None
+            own = rows[rows["cell"] == cell].sort_values("place")
+            tree = CoverTree(_unit(own["v"]), np.stack(own["levels"]).T) if len(own) else None
             sides.append((tree, own["node"].to_numpy(), own["copies"].to_numpy(float)))
         if any(tree is None for tree, _, _ in sides):
             return pd.DataFrame({"a": [], "b": [], "n": []})
         (a, node_a, copies_a), (b, node_b, copies_b) = sides[0], sides[-1]
-        weight_a, weight_b = copies_a[a.order], copies_b[b.order]
-        count_a, count_b, x, y = matches(a, b, cosine, weight_a, weight_b)
-        nodes, counts = node_a[a.order], count_a
+        count_a, count_b, x, y = matches(a, b, cosine, copies_a, copies_b)
+        nodes, counts = node_a, count_a
         if a is b:
-            counts = counts - weight_a * (np.einsum("ij,ij->i", a.points, a.points) >= cosine)  # itself
+            counts = counts - copies_a * (np.einsum("ij,ij->i", a.points, a.points) >= cosine)  # itself
         else:
-            nodes, counts, y = np.concatenate([nodes, node_b[b.order]]), np.concatenate([count_a, count_b]), y + len(a.points)
+            nodes, counts, y = np.concatenate([nodes, node_b]), np.concatenate([count_a, count_b]), y + len(a.points)
         x, y = _spanning(x, y, len(nodes))
         some = counts > 0.5
         return pd.concat(
