@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from causeway.llm.steps import groups_for, scan, utf8, written
 
-PACK_BYTES = 2**21
+PACK_BYTES = 2**20
 PACK_DOCUMENTS = 20_000
-GROUP_BYTES = 2**25  # of all texts for one group of keys
+GROUP_BYTES = 2**24  # of all texts for one group of keys
 LATE = 2**63 - 1  # the place of documents without an id
 
 
@@ -29,7 +29,7 @@ def packs(docs: DataFrame) -> DataFrame:
         ids, texts, size = [], [], 0
 
         def out():
-            return {"doc_ids": [ids], "sizes": [[len(t) for t in texts]], "text": [pa.compress(b"".join(texts), "zstd", asbytes=True)]}
+            return {"doc_ids": [ids], "sizes": [[len(t) for t in texts]], "text": [compressed(b"".join(texts))]}
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -47,8 +47,16 @@ def packs(docs: DataFrame) -> DataFrame:
     return written(packed.withColumn("pack", F.monotonically_increasing_id()), "packs")
 
 
+def compressed(data: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=6).compress(data, asbytes=True)
+
+
+def decompressed(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, size, "zstd", asbytes=True)
+
+
 def unpacked(text: bytes, sizes: list[int]) -> bytes:
-    return pa.decompress(text, sum(sizes), "zstd", asbytes=True)
+    return decompressed(text, sum(sizes))
 
 
 def in_order(ids: list) -> np.ndarray:
@@ -106,5 +114,5 @@ def known_elsewhere(keys: np.ndarray, answers: list[dict], groups: int) -> np.nd
 
 def in_several(place: np.ndarray, document: np.ndarray, size: int) -> np.ndarray:
     """For each of ``size`` keys, whether it is at the ``place`` of more than one ``document`` of the pack."""
-    pairs = np.unique(np.column_stack([place, document]), axis=0)[:, 0]
-    return np.bincount(pairs, minlength=size) > 1
+    pairs = np.unique(place.astype(np.int64) * (int(document.max(initial=0)) + 1) + document)
+    return np.bincount(pairs // (int(document.max(initial=0)) + 1), minlength=size) > 1

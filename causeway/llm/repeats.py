@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from causeway.llm.packs import LATE, group_of, in_order, in_several, key_groups, known_elsewhere, packs, split_by, unpacked, with_answers
+from causeway.llm.packs import compressed, decompressed, group_of, in_order, in_several, key_groups, known_elsewhere, packs, split_by, unpacked, with_answers
 from causeway.llm.shingles import mixed
 from causeway.llm.steps import scan, written
 from causeway.llm.suffixes import common_prefixes, suffix_order
@@ -24,6 +24,7 @@ from causeway.llm.suffixes import common_prefixes, suffix_order
 LENGTH = 50
 SORTED_BYTES = 2**21  # in one suffix array
 _ANCHOR = 20
+_BLOCK = 2**15
 _PARTS = np.dtype([("run", "<u4"), ("start", "<u4"), ("end", "<u4"), ("first", "<i8")])
 
 
@@ -32,52 +33,61 @@ class Runs:
 
     def __init__(self, text: bytes, sizes: list[int], length: int = LENGTH):
         self.text, self.length = text, length
-        self.bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-        self.start = self.end = self.document = np.empty(0, np.int64)
-        self.anchor = np.empty(0, np.uint64)
-        if len(text) < length:
-            return
-        hashes = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
-        sums, factor, held = {1: hashes}, 0x9E3779B97F4A7C15, {1: 0x9E3779B97F4A7C15}
-        for size in (1, 2, 4, 8):
-            sums[2 * size] = sums[size][:-size] * np.uint64(held[size]) + sums[size][size:]
-            held[2 * size] = held[size] ** 2 % 2**64
-        lowest = mixed(sums[16][:-4] * np.uint64(held[4]) + sums[4][16:])  # of _ANCHOR = 16 + 4 bytes
-        del sums, hashes, factor
-        width, reach = length - _ANCHOR + 1, 1
-        while 2 * reach <= width:
-            lowest = np.minimum(lowest[:-reach], lowest[reach:])
-            reach *= 2
-        if width > reach:
-            lowest = np.minimum(lowest[: reach - width], lowest[width - reach :])
-        # Strings that start in the last bytes of a document would reach into the next one.
-        valid = np.ones(len(lowest), bool)
-        first = np.zeros(len(lowest) + 1, bool)
-        first[0] = True
-        for lo, hi in zip(self.bounds, self.bounds[1:]):
-            valid[max(lo, hi - length + 1) : hi] = False
-            if lo < len(first):
-                first[lo] = True
-        change = first[:-1]
-        change[1:] |= lowest[1:] != lowest[:-1]
-        change[1:] |= valid[1:] != valid[:-1]
-        start = np.flatnonzero(change)
-        end = np.append(start[1:], len(lowest))
-        real = valid[start]
-        self.start, self.end = start[real], end[real]
-        self.anchor = lowest[self.start]
-        self.document = np.searchsorted(self.bounds, self.start, side="right") - 1
+        bounds = [0, *np.cumsum(sizes).tolist()]
+        found, first = [], 0
+        for last in range(1, len(bounds)):  # a few documents at a time, so that the arrays stay in the cache
+            if last + 1 == len(bounds) or bounds[last + 1] - bounds[first] > _BLOCK:
+                lo, hi = bounds[first], bounds[last]
+                found.append(_runs(np.frombuffer(text, np.uint8, hi - lo, lo), np.array(bounds[first : last + 1]), length))
+                first = last
+        columns = [np.concatenate(c) for c in zip(*found)] or [np.empty(0, np.int64)] * 2 + [np.empty(0, np.uint64)]
+        self.start, self.end, self.anchor = columns
+        self.document = np.searchsorted(bounds, self.start, side="right") - 1
 
     def content(self, run: int) -> bytes:
         return self.text[self.start[run] : self.end[run] - 1 + self.length]
 
 
+def _runs(text: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and anchor of the runs of neighbouring documents, whose text starts at ``bounds[0]``."""
+    if len(text) < length:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    sums, factor = {1: text.astype(np.uint64) + np.uint64(1)}, {1: 0x9E3779B97F4A7C15}
+    for size in (1, 2, 4, 8):
+        sums[2 * size] = sums[size][:-size] * np.uint64(factor[size]) + sums[size][size:]
+        factor[2 * size] = factor[size] ** 2 % 2**64
+    lowest = mixed(sums[16][:-4] * np.uint64(factor[4]) + sums[4][16:])  # of _ANCHOR = 16 + 4 bytes
+    width, reach = length - _ANCHOR + 1, 1
+    while 2 * reach <= width:
+        lowest = np.minimum(lowest[:-reach], lowest[reach:])
+        reach *= 2
+    if width > reach:
+        lowest = np.minimum(lowest[: reach - width], lowest[width - reach :])
+    change = np.concatenate([[True], lowest[1:] != lowest[:-1]])
+    valid = np.ones(len(lowest), bool)
+    at = bounds - bounds[0]
+    for lo, hi in zip(at[:-1].tolist(), at[1:].tolist()):
+        whole = max(lo, hi - length + 1)  # strings from here on would reach into the next document
+        valid[whole:hi] = False
+        change[lo : lo + 1] = True
+        change[whole : whole + 1] = True
+    start = np.flatnonzero(change)
+    end = np.append(start[1:], len(lowest))
+    real = valid[start]
+    start, end = start[real], end[real]
+    return start + bounds[0], end + bounds[0], lowest[start]
+
+
 def _anchors(text: bytes, sizes: list[int]) -> np.ndarray:
     return np.unique(Runs(text, sizes).anchor)
 
 
 def _stretches(groups: int):
-    """Distinct stretches whose anchor several documents have: pack, group, run (its first), anchor, low and high (ids), text."""
+    """Distinct stretches whose anchor several documents have: pack, group, count, size and data (compressed).
+
+    The data are, for all of them in turn, the first run with it, the anchor's last bits, the smallest id with it,
+    how much larger the largest is, the length, and then the texts.
+    """
 
     def rows_of(batches):
         for batch in batches:
@@ -94,69 +104,82 @@ def _stretches(groups: int):
                 own = runs.anchor[about[:, 0]]
                 out: dict = defaultdict(list)
                 for group, part in split_by(group_of(own, groups)):
-                    out["pack"].append(pack)
-                    out["group"].append(group)
-                    out["about"].append(np.column_stack([about[part], own[part].view(np.int64)]).astype("<i8").tobytes())
-                    out["lengths"].append(np.array([len(texts[i]) for i in part], "<u4").tobytes())
-                    out["text"].append(b"".join(texts[i] for i in part))
+                    run, low, high = about[part].T
+                    contents = [texts[i] for i in part]
+                    columns = (run.astype("<u4"), own[part].astype("<u4"), low, high - low, np.array([len(t) for t in contents], "<u4"))
+                    data = b"".join([*(c.tobytes() for c in columns), *contents])
+                    for name, value in (("pack", pack), ("group", group), ("count", len(part)), ("size", len(data)), ("data", compressed(data))):
+                        out[name].append(value)
                 if out:
                     yield out
 
     return rows_of
 
 
-def first_documents(texts: list[bytes], first: np.ndarray, length: int = LENGTH) -> list[np.ndarray]:
-    """For each string of ``length`` bytes of each text, the smallest ``first`` of all texts that hold it."""
+def first_documents(texts: list[bytes], first: np.ndarray, length: int = LENGTH) -> list[list[tuple[int, int, int]]]:
+    """For each text, runs (start, end, document) of its strings of ``length`` bytes: the smallest ``first`` of all texts that hold them."""
     sizes = np.array([len(t) for t in texts])
     joined = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
     starts = np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])
     owner = np.repeat(np.arange(len(texts)), sizes + 1)
     whole = np.arange(len(joined)) + length <= (starts + sizes)[owner]
-    order = suffix_order(joined, length)
+    order = suffix_order(joined, length, whole)
     new = common_prefixes(joined, order, length) < length
-    # A text may hold zero bytes itself, so a string that runs over a text's end can equal a whole one; it must not count.
-    value = np.where(whole[order], first[owner[order]], LATE)
     new[0] = True
-    group = np.cumsum(new) - 1
-    lowest = np.minimum.reduceat(value, np.flatnonzero(new))
-    out = np.empty(len(joined), np.int64)
-    out[order] = lowest[group]
-    return [out[s : s + n - length + 1] for s, n in zip(starts, sizes)]
+    lowest = np.empty(len(joined), np.int64)
+    lowest[order] = np.minimum.reduceat(first[owner[order]], np.flatnonzero(new))[np.cumsum(new) - 1]
+
+    at = np.flatnonzero(whole)  # texts are no shorter than a string, so each has some
+    cut = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (np.diff(lowest[at]) != 0)]))
+    begin, end = at[cut], at[np.append(cut[1:], len(at)) - 1] + 1
+    own = owner[begin]
+    runs = list(zip((begin - starts[own]).tolist(), (end - starts[own]).tolist(), lowest[begin].tolist()))
+    edges = np.searchsorted(own, np.arange(len(texts) + 1)).tolist()
+    return [runs[a:b] for a, b in zip(edges, edges[1:])]
 
 
 def _verdicts(rows: pd.DataFrame) -> pd.DataFrame:
     """Strings of each pack's stretches that occur in a document before the last one that has the stretch."""
     places: dict[bytes, int] = {}
-    first, anchor, entries = [], [], []
-    for row, (about, lengths, text) in enumerate(zip(rows["about"], rows["lengths"], rows["text"])):
-        at = 0
-        for (run, low, high, own), size in zip(np.frombuffer(about, "<i8").reshape(-1, 4).tolist(), np.frombuffer(lengths, "<u4").tolist()):
-            content = text[at : at + size]
-            at += size
-            place = places.setdefault(content, len(places))
+    first: list[int] = []
+    anchor: list[int] = []
+    entries = []
+    for count, size, data in zip(rows["count"], rows["size"], rows["data"]):
+        data = decompressed(data, size)
+        run, own = np.frombuffer(data, "<u4", 2 * count).reshape(2, -1)
+        low, more = np.frombuffer(data, "<i8", 2 * count, 8 * count).reshape(2, -1)
+        at, mine = 28 * count, []
+        for length, key, doc in zip(np.frombuffer(data, "<u4", count, 24 * count).tolist(), own.tolist(), low.tolist()):
+            content = data[at : at + length]
+            at += length
+            place = places.setdefault(content, len(first))
             if place == len(first):
-                first.append(low)
-                anchor.append(own)
-            first[place] = min(first[place], low)
-            entries.append((place, row, run, high))
-    texts, lowest = list(places), np.array(first, np.int64)
-    order = np.argsort(np.array(anchor, np.int64), kind="stable")
-    parts: list[list] = [[]] * len(texts)
-    begin = size = 0
-    for i, place in enumerate(order):
-        size += len(texts[place]) + 1
+                first.append(doc)
+                anchor.append(key)
+            elif doc < first[place]:
+                first[place] = doc
+            mine.append(place)
+        entries.append((mine, run.tolist(), (low + more).tolist()))
+    texts, lowest, anchors = list(places), np.array(first, np.int64), np.array(anchor, np.int64)
+    del places, first, anchor
+    order = np.argsort(anchors, kind="stable")
+    total = np.cumsum([len(texts[p]) + 1 for p in order])
+    parts: list = [()] * len(texts)
+    begin = 0
+    while begin < len(order):
         # A suffix array ends between two anchors, so that all stretches of one are in it.
-        if i + 1 == len(order) or size >= SORTED_BYTES and anchor[place] != anchor[order[i + 1]]:
-            own = order[begin : i + 1]
-            for p, values in zip(own, first_documents([texts[p] for p in own], lowest[own])):
-                cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
-                parts[p] = [(a, b, int(values[a])) for a, b in zip(cuts, cuts[1:])]
-            begin, size = i + 1, 0
-    found: dict[int, list] = defaultdict(list)
-    for place, row, run, high in entries:
-        found[row] += [(run, a, b, doc) for a, b, doc in parts[place] if doc < high]
-    packs_ = rows["pack"].to_numpy()
-    return pd.DataFrame({"pack": packs_[list(found)], "parts": [np.array(v, _PARTS).tobytes() for v in found.values()]})
+        last = anchors[order[min(len(order) - 1, np.searchsorted(total, total[begin] + SORTED_BYTES))]]
+        end = int(np.searchsorted(anchors[order], last, side="right"))
+        own = order[begin:end]
+        for p, found in zip(own.tolist(), first_documents([texts[p] for p in own], lowest[own])):
+            parts[p] = found
+        begin = end
+    del texts
+    blobs = []
+    for mine, runs, highs in entries:
+        found = [(run, a, b, doc) for place, run, high in zip(mine, runs, highs) for a, b, doc in parts[place] if doc < high]
+        blobs.append(np.array(found, _PARTS).tobytes())
+    return pd.DataFrame({"pack": rows["pack"], "parts": blobs})
 
 
 def _cut(batches):
@@ -171,11 +194,14 @@ def _cut(batches):
                 same: dict[bytes, list[int]] = defaultdict(list)
                 for run in np.flatnonzero(np.isin(runs.anchor, runs.anchor[parts["run"]])).tolist():
                     same[runs.content(run)].append(run)
+                first_string, document = runs.start.tolist(), order[runs.document].tolist()
+                begins, ends = [], []
                 for run, start, end, first in parts.tolist():
-                    own = np.array(same[runs.content(run)])
-                    at = runs.start[own[order[runs.document[own]] > first]]
-                    np.add.at(cover, at + start, 1)
-                    np.add.at(cover, at + end - 1 + LENGTH, -1)
+                    for own in same[runs.content(run)]:
+                        if document[own] > first:
+                            begins.append(first_string[own] + start)
+                            ends.append(first_string[own] + end - 1 + LENGTH)
+                cover += np.bincount(begins, minlength=len(cover)) - np.bincount(ends, minlength=len(cover)) if begins else 0
             gone = np.cumsum(cover)[:-1] > 0
             out: dict = {"doc_id": ids, "n_bytes": sizes, "spans": [], "kept": []}
             whole, at = np.frombuffer(text, np.uint8), 0
@@ -202,7 +228,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     packed = packs(docs)
     groups = key_groups(packed)
     answered = with_answers(packed, _anchors, groups)
-    stretches = scan(answered, _stretches(groups), "pack long, group long, about binary, lengths binary, text binary")
+    stretches = scan(answered, _stretches(groups), "pack long, group long, count int, size int, data binary")
     parts = stretches.groupBy("group").applyInPandas(_verdicts, "pack long, parts binary")
     verdicts = written(parts.groupBy("pack").agg(F.collect_list("parts").alias("verdicts")), "verdicts")
     return scan(packed.join(verdicts, "pack", "left"), _cut, "doc_id long, n_bytes long, spans array<array<int>>, kept binary")

@@ -16,6 +16,10 @@ def test_suffix_order_and_common_prefixes(letters):
         text = text[:200] + text[:150] + text[200:]
     order = suffix_order(np.frombuffer(text, np.uint8), 50)
     assert sorted(order.tolist()) == list(range(len(text)))
+    wanted = np.arange(len(text)) % 70 < 20
+    some = suffix_order(np.frombuffer(text, np.uint8), 50, wanted).tolist()
+    assert sorted(some) == np.flatnonzero(wanted).tolist()
+    assert [text[i : i + 50] for i in some] == [text[i : i + 50] for i in order if wanted[i]]
     starts = [text[i : i + 50] for i in order]
     assert starts == sorted(starts)
     common = lambda a, b: next((k for k in range(min(len(a), len(b))) if a[k] != b[k]), min(len(a), len(b)))
