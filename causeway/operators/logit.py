@@ -150,6 +150,10 @@ def _newton_step(m: LogitModel, st: dict) -> np.ndarray:
     return out
 
 
+# Information (inverse variance) below which a coefficient has no maximum-likelihood estimate.
+LEAST_INFORMATION = 1e-6
+
+
 def fit_logits(
     cells: DataFrame,
     features: Sequence[str],
@@ -224,9 +228,24 @@ def fit_logits(
                 m.converged = True
                 active.discard(k)
             pending[k] = new
+    for m in models.values():
+        m.converged = m.converged and not separated(m)
     return models
 
 
+def separated(m: LogitModel) -> bool:
+    """Whether an unpenalised fit ran off to infinity: fitted probabilities of 0 and 1 leave no information on a coefficient."""
+    if m.hessian is None or m.l1 > 0 or m.l2 > 0:
+        return False
+    idx = np.flatnonzero(m.mask)
+    h = m.hessian[np.ix_(idx, idx)]
+    information = np.diag(h)
+    if (information < LEAST_INFORMATION).any():
+        return True
+    scale = np.sqrt(information)
+    return bool(np.linalg.eigvalsh(h / np.outer(scale, scale))[0] < 1e-13)
+
+
 def wald_covariance(m: LogitModel) -> np.ndarray | None:
     """(X'WX)⁻¹ over the model's columns at its estimate, or None if singular."""
     if m.hessian is None:

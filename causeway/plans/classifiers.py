@@ -39,7 +39,7 @@ from causeway.session import collect_small
 
 SEED = 42
 FOREST_TREES = 100
-FOREST_DEPTH = 16
+FOREST_DEPTH = 30  # MLlib's limit on tree depth
 MAX_BINS = 64
 UNBOUNDED_DEPTH = 30  # MLlib's limit on tree depth
 SMOTE_NEIGHBOURS = 5

@@ -39,7 +39,8 @@ def participation_rates_by_group(spark: SparkSession, data_dir: str) -> DataFram
     )
     # The aggregated table has one row per level, so this window is small.
     w = Window.partitionBy("dimension").orderBy(sort_key.asc_nulls_last(), F.col("level").asc_nulls_last())
-    return rates.withColumn("sort_order", F.row_number().over(w).cast("int")).select(
+    # A band keeps its place among all bands, whether or not the others have rows.
+    return rates.withColumn("sort_order", F.coalesce(sort_key, F.row_number().over(w)).cast("int")).select(
         "dimension",
         "level",
         "sort_order",

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from causeway.operators.ingest import PERSON_KEY
 from causeway.operators.panel import PANEL_COLUMNS, participation_flag, person_ids, with_event_time, with_person_windows
-from causeway.session import collect_small, small, table_path
+from causeway.session import small
 from causeway.sources.survey import SurveyTables
-from causeway.streaming.store import CurrentStore, person_bucket, store_for
+from causeway.streaming.store import CurrentStore, person_bucket, store_for, stored_path
 
 
 def delivery_cuts(raw: DataFrame, n_batches: int) -> list[dt.datetime]:
@@ -48,7 +48,7 @@ def merge_late_deliveries(spark: SparkSession, data_dir: str, n_batches: int = 8
     """Current table after merging delivery batches cut by ``delivered_at`` into a stored table."""
     raw = SurveyTables(spark, data_dir).person_months()
     cuts = list(cuts) if cuts is not None else delivery_cuts(raw, n_batches)
-    store = merge_batches(spark, raw, store_for(spark, "merged_current"), cuts)
+    store = merge_batches(spark, raw, store_for(spark, "merged_current", data_dir), cuts)
     return store.current()
 
 
@@ -77,7 +77,10 @@ def refresh_panel(spark: SparkSession, store: CurrentStore, core_path: str, touc
         return
     part = store.read().where(F.col("bucket").isin(list(touched))).drop("bucket")
     core = _panel_core(part, tables.state_codes(), tables.policy_calendar(), treated)
-    core = core.withColumn("bucket", person_bucket(store.buckets)).checkpoint(eager=True)
+    core = core.withColumn("bucket", person_bucket(store.buckets))
+    # An empty row for each bucket, so that one whose last panel row has gone is replaced too; joins drop it.
+    marks = spark.createDataFrame([(int(b),) for b in touched], "bucket int")
+    core = core.unionByName(marks, allowMissingColumns=True).checkpoint(eager=True)
     core.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(core_path)
 
 
@@ -95,8 +98,8 @@ def incremental_panel_refresh(spark: SparkSession, data_dir: str, n_batches: int
     tables = SurveyTables(spark, data_dir)
     raw = tables.person_months()
     treated = treated_codes(spark, data_dir)
-    store = store_for(spark, "refresh_current")
-    core_path = table_path(spark, "refresh_panel_core")
+    store = store_for(spark, "refresh_current", data_dir)
+    core_path = stored_path(spark, "refresh_panel_core", data_dir)
     for i, pred in enumerate(batch_filters(delivery_cuts(raw, n_batches))):
         touched = store.merge(raw.where(pred), f"b{i:04d}")
         refresh_panel(spark, store, core_path, touched, tables, treated)

@@ -9,13 +9,14 @@ which makes replays after a failure harmless.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from causeway.operators.ingest import PERSON_KEY, current_person_months, with_reason
-from causeway.session import collect_small, shared_dir
+from causeway.session import collect_small, shared_dir, table_path
 from causeway.sources.survey import PERSON_MONTH_COLUMNS, PERSON_MONTH_SCHEMA
 
 BUCKETS = 64
@@ -95,9 +96,13 @@ class CurrentStore:
         return (touched, change) if delta is not None else touched
 
 
-def store_for(spark: SparkSession, name: str) -> CurrentStore:
-    """A store in the cluster's shared folder (``spark.checkpoint.dir``)."""
-    from causeway.session import table_path
+def stored_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Folder of a stored table in the cluster's shared folder, one for each data folder."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    return table_path(spark, f"{name}_{digest}")
 
+
+def store_for(spark: SparkSession, name: str, data_dir: str) -> CurrentStore:
+    """The store of a data folder in the cluster's shared folder (``spark.checkpoint.dir``)."""
     shared_dir(spark)
-    return CurrentStore(spark, table_path(spark, name))
+    return CurrentStore(spark, stored_path(spark, name, data_dir))

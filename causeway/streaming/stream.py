@@ -43,12 +43,11 @@ def run_ingest_stream(spark: SparkSession, landing: str, store: CurrentStore, ch
     query.awaitTermination()
 
 
-def counted_contributions(rows: DataFrame, states: DataFrame, sign: int) -> DataFrame:
-    """Per (date, state): signed counts of counted rows and of those in the labour force."""
-    listed = rows.join(states, F.col("tfipsst").cast("int") == F.col("_code")).where(F.col("rmesr") != -1)
-    return listed.groupBy(make_month("rhcalyr", "rhcalmn").alias("date"), "state").agg(
-        (F.lit(sign) * F.count(F.lit(1))).alias("dn"),
-        (F.lit(sign) * F.sum(F.when(F.col("rmesr").between(1, 7), 1).otherwise(0))).alias("dn_in"),
+def monthly_counts(current: DataFrame, states: DataFrame) -> DataFrame:
+    """Per (date, state): counted rows and those in the labour force. ``current`` has a date."""
+    listed = current.join(states, F.col("tfipsst").cast("int") == F.col("_code")).where(F.col("rmesr") != -1)
+    return listed.groupBy("date", "state").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("rmesr").between(1, 7), 1).otherwise(0)).alias("n_in")
     )
 
 
@@ -56,30 +55,21 @@ def run_rates_stream(
     spark: SparkSession, landing: str, store: CurrentStore, rates_path: str, state_codes: DataFrame,
     checkpoint: str, files_per_batch: int = 1,
 ) -> None:
-    """Keep monthly participation counts per state up to date: each replaced record's contribution is swapped out."""
-    states = small(state_codes.select(F.col("state_code").alias("_code"), F.col("state_name").alias("state")))
+    """Keep monthly participation counts per state up to date.
 
-    def delta(before: DataFrame, after: DataFrame) -> DataFrame:
-        both = counted_contributions(after, states, 1).unionByName(counted_contributions(before, states, -1))
-        return both.groupBy("date", "state").agg(F.sum("dn").alias("dn"), F.sum("dn_in").alias("dn_in"))
+    After a batch is merged, the months it delivers are counted anew from the stored table. The counts depend on stored rows
+    alone, so a batch replayed after a stop anywhere gives the same result.
+    """
+    states = small(state_codes.select(F.col("state_code").alias("_code"), F.col("state_name").alias("state")))
+    month = make_month("rhcalyr", "rhcalmn").alias("date")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _, change = store.merge(batch, f"r{batch_id:08d}", delta=delta)
-        if change is None:
-            return
-        try:
-            old = spark.read.parquet(rates_path)
-        except Exception:
-            old = change.limit(0).select("date", "state", F.col("dn").alias("n"), F.col("dn_in").alias("n_in"))
-        updated = (
-            old.select("date", "state", F.col("n").alias("dn"), F.col("n_in").alias("dn_in"))
-            .unionByName(change)
-            .groupBy("date", "state")
-            .agg(F.sum("dn").alias("n"), F.sum("dn_in").alias("n_in"))
-            .where(F.col("n") != 0)
-            .checkpoint(eager=True)
-        )
-        updated.write.mode("overwrite").parquet(rates_path)
+        store.merge(batch, f"r{batch_id:08d}")
+        months = batch.select(month).where(F.col("date").isNotNull()).distinct()
+        counts = monthly_counts(store.current().select("*", month).join(months, "date", "left_semi"), states)
+        # A row without a state for each month, so that a month without counted rows is replaced too.
+        counts = counts.unionByName(months, allowMissingColumns=True)
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(rates_path)
 
     query = (
         delivery_stream(spark, landing, files_per_batch)
@@ -92,7 +82,7 @@ def run_rates_stream(
 
 
 def rates_table(spark: SparkSession, rates_path: str) -> DataFrame:
-    return spark.read.parquet(rates_path).select(
+    return spark.read.parquet(rates_path).where(F.col("state").isNotNull()).select(
         "date", "state", F.col("n").cast("bigint").alias("n"), F.col("n_in").cast("bigint").alias("n_in"),
         (F.col("n_in") / F.col("n")).alias("rate"),
     )
