@@ -18,7 +18,7 @@ def components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct()
     edges = written(edges, "links")
     seen = _mark(edges)
-    while seen[0]:
+    while seen[0]:  # no step without links
         both = edges.union(edges.select("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
         larger = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()

@@ -20,6 +20,10 @@ from causeway.llm.steps import scan, utf8, written
 
 BANDS = 8
 BAND_HASHES = 2
+# Leaders of a bucket in later turns.
+LEADERS = 8
+# Leaders that one member is compared with in the first turn and in later ones: those it meets in most tables.
+PARTNERS = (4, 48)
 _SLICE = 8192
 
 
@@ -84,8 +88,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     without an id takes part in no group: its component_id is null, and it is kept.
 
     Equal texts stand behind one of them, so a large group of copies costs no more than one text. In a table, each member
-    of a bucket is paired with one leader only, another one in each table. Further rounds with new leaders
-    go on among members that are still unconnected, until a round finds no link.
+    of a bucket is paired with one leader, another one in each table. Further turns with new leaders go on in buckets whose members are still in several groups, until a turn finds no link.
     """
     sketched = written(sketches(docs), "sketches")
     with_id = sketched.where("doc_id is not null and bands is not null")
@@ -123,19 +126,25 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def _leader_pairs(buckets: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a < b) of bucket members in different groups with their bucket's leader of this turn.
+    """Pairs (a < b) of bucket members in different groups with their bucket's leaders of this turn.
 
-    In the first turn each member keeps only the leader it meets in most tables, which already connects most groups.
+    In the first turn a bucket has one leader, and each member keeps the few that it meets in most tables, which already
+    connects most groups. Later only buckets with members of several groups count, with new leaders, and of these only
+    the members outside the bucket's largest group.
     """
     placed = buckets.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))
+    members = placed
+    if turn:
+        sizes = placed.groupBy("key", "group").agg(F.count("*").alias("n"))
+        largest = sizes.groupBy("key").agg(F.max(F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+        placed = placed.join(largest.select("key", F.col("main.group").alias("main")), "key")
+        members = placed.where(F.col("group") != F.col("main"))
     order = F.xxhash64("node", "key", F.lit(turn))
-    leaders = placed.groupBy("key").agg(
-        F.min_by(F.struct("node", "group"), order).alias("leader"), F.min("group").alias("low"), F.max("group").alias("high")
-    )
-    met = placed.join(leaders.where("low < high").select("key", "leader"), "key").where(F.col("group") != F.col("leader.group"))
-    if turn == 0:
-        counts = met.groupBy("node", F.col("leader.node").alias("other")).agg(F.count("*").alias("n"))
-        met = counts.groupBy("node").agg(F.max_by("other", F.struct("n", F.xxhash64("other"))).alias("other"))
-    else:
-        met = met.select("node", F.col("leader.node").alias("other"))
+    slot = F.pmod(F.xxhash64("node", "key", F.lit(-turn)), F.lit(LEADERS if turn else 1))
+    leaders = placed.groupBy("key", slot.alias("slot")).agg(F.min(F.struct(order.alias("order"), "node", "group")).alias("leader"))
+    met = members.select("key", "node", "group").join(leaders, "key").where(F.col("group") != F.col("leader.group"))
+    counts = met.groupBy("node", F.col("leader.node").alias("other")).agg(F.count("*").alias("n"))
+    ranked = F.sort_array(F.collect_list(F.struct("n", F.xxhash64("other").alias("order"), "other")), asc=False)
+    best = counts.groupBy("node").agg(F.slice(ranked, 1, PARTNERS[min(turn, 1)]).alias("best"))
+    met = best.select("node", F.explode("best.other").alias("other"))
     return met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()

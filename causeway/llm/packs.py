@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from causeway.llm.steps import groups_for, scan, utf8, written
+from causeway.llm.steps import bucketed, groups_for, scan, utf8, written
 
 PACK_BYTES = 2**20
 PACK_DOCUMENTS = 20_000
@@ -22,8 +22,11 @@ GROUP_BYTES = 2**24  # of all texts for one group of keys
 LATE = 2**63 - 1  # the place of documents without an id
 
 
-def packs(docs: DataFrame) -> DataFrame:
-    """Documents in packs: pack, doc_ids, sizes, text (compressed, one after the other)."""
+def packs(docs: DataFrame, joins: bool = False) -> DataFrame:
+    """Documents in packs: pack, doc_ids, sizes, text (compressed, one after the other).
+
+    With ``joins``, the packs are stored in buckets, so that several joins by pack don't shuffle them again.
+    """
 
     def rows_of(batches):
         ids, texts, size = [], [], 0
@@ -44,7 +47,8 @@ def packs(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
     packed = scan(texts, rows_of, "doc_ids array<long>, sizes array<int>, text binary")
-    return written(packed.withColumn("pack", F.monotonically_increasing_id()), "packs")
+    packed = packed.withColumn("pack", F.monotonically_increasing_id())
+    return bucketed(packed, "pack", "packs") if joins else written(packed, "packs")
 
 
 def compressed(data: bytes) -> bytes:

@@ -47,6 +47,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
+    """As ``written``, in one bucket for each shuffle partition, so that joins by ``key`` shuffle only the other side."""
+    spark, table = df.sparkSession, f"{name.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = table_path(spark, f"llm/{table}")
+    df.repartition(buckets, key).write.option("compression", "zstd").option("path", path).bucketBy(buckets, key).saveAsTable(table)
+    return spark.table(table)
+
+
 def groups_for(amount: int, per_group: int) -> int:
     """How many groups keep each at about ``per_group``; grows with the data, so that a group doesn't."""
     return max(1, -(-int(amount) // per_group))
