@@ -33,6 +33,9 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.limit:
             self.clear()
+        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():  # the sign after a letter is a token run of its own
+            ids = self[word] = self[word[:-1]] + self[word[-1:]]
+            return ids
         ids = self[word] = np.array(self.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
         return ids
 
@@ -50,7 +53,10 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS)
         for batch in batches:
             out: dict = {"doc_id": [], "piece": [], "start": [], "ids": []}
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = b"".join(map(words.__getitem__, (text or b"").split())) + end
+                text = text or b""
+                if b"<|" not in text:  # the vocabulary has small letters only, but for the names of special tokens
+                    text = text.lower()
+                ids = b"".join(map(words.__getitem__, text.split())) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     out["doc_id"].append(doc_id)
                     out["piece"].append(piece)

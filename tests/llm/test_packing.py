@@ -14,7 +14,7 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 def test_pieces_hold_the_library_s_ids_and_fill_sequences_without_gaps(spark):
     from tokenizers import Tokenizer
 
-    texts = [*ODD_TEXTS, *(f"text number {i} " * (i % 90) for i in range(300))]
+    texts = [*ODD_TEXTS, "End. of, A.B., it's, I'S. x.. <|ENDOFTEXT|>. é. É, a. ,b", *(f"text number {i} " * (i % 90) for i in range(300))]
     docs = with_odd_columns(documents(spark, texts), "piece", "length", "_group")
     rows = packing.pack_documents(docs, VOCABULARY).collect()
     library, by_doc, by_sequence = Tokenizer.from_file(VOCABULARY), defaultdict(list), defaultdict(list)
