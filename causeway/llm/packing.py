@@ -7,6 +7,11 @@ residual is best by the chosen score, and a new sequence is opened only if none
 
 from __future__ import annotations
 
+import os
+from array import array
+from collections.abc import Iterable
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,26 +23,44 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 # Pieces that one task packs. Each group can leave one sequence part-filled, so groups are large.
 GROUP_PIECES = 25_000
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 1_000_000
 
 
 class WordIds(dict):
     """Ids (little-endian unsigned 32-bit) of a string without white space, encoded on first use."""
 
     def __init__(self, path: str, limit: int = MAX_CACHED_WORDS):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.encode, self.limit = Tokenizer.from_file(path).encode, limit
+        self.encode, self.limit = Tokenizer.from_file(path).encode_batch_fast, limit
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.limit:
+    def learn(self, words: Iterable[bytes]) -> None:
+        """Encode the words that aren't known yet in one call, which takes less time than one by one."""
+        unknown = {w[:-1] if _ends_in_sign(w) else w for w in set(words) if w not in self}
+        new = [w for w in unknown if w not in self]
+        if len(self) + len(new) > self.limit:
             self.clear()
-        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():  # the sign after a letter is a token run of its own
-            ids = self[word] = self[word[:-1]] + self[word[-1:]]
-            return ids
-        ids = self[word] = np.array(self.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
+        for word, found in zip(new, self.encode([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
+            self[word] = array("I", found.ids).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        if _ends_in_sign(word):
+            return self[word[:-1]] + self[word[-1:]]
+        self.learn([word])
+        return self[word]
+
+
+def _ends_in_sign(word: bytes) -> bool:
+    """Whether the last byte is a sign after a letter, which is a token run of its own."""
+    return word[-1:] in (b".", b",") and word[-2:-1].isalpha()
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The words known so far, kept from one task of a Python worker to the next."""
+    return WordIds(path)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -49,14 +72,16 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS)
     """
 
     def rows_of(batches):
-        words, end = WordIds(vocabulary), np.array([END_ID], "<u4").tobytes()
+        words, end = word_ids(vocabulary), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             out: dict = {"doc_id": [], "piece": [], "start": [], "ids": []}
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 text = text or b""
                 if b"<|" not in text:  # the vocabulary has small letters only, but for the names of special tokens
                     text = text.lower()
-                ids = b"".join(map(words.__getitem__, text.split())) + end
+                own = text.split()
+                words.learn(own)
+                ids = b"".join(map(words.__getitem__, own)) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     out["doc_id"].append(doc_id)
                     out["piece"].append(piece)
