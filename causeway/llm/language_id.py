@@ -17,6 +17,7 @@ WINDOW_BYTES = 128
 HIDDEN = 8
 PAD = 256  # an input that leaves the state as it is
 SNIPPETS_PER_LANGUAGE = 600
+SAMPLE_SLOTS = 64
 UNKNOWN = "und"
 _SLAB = 2048
 
@@ -166,11 +167,11 @@ def train(labelled: DataFrame, snippets: int = SNIPPETS_PER_LANGUAGE) -> ByteNet
     usable = labelled.where(F.col("lang").isNotNull() & has_letter())
     order = F.xxhash64("doc_id", "text", F.lit("sample"))
     start = 1 + F.pmod(F.xxhash64("doc_id", "text", F.lit("start")), F.greatest(F.length("text") - WINDOW_BYTES, F.lit(1)))
-    chosen = (
-        usable.select("lang", order.alias("order"), F.substring("text", start.cast("int"), F.lit(WINDOW_BYTES)).alias("text"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text")))
-        .where(F.col("place") <= snippets)
-    )
+    text = F.substring("text", start.cast("int"), F.lit(WINDOW_BYTES)).alias("text")
+    chosen = usable.select("lang", order.alias("order"), text, F.pmod(F.spark_partition_id(), F.lit(SAMPLE_SLOTS)).alias("slot"))
+    for group in (("lang", "slot"), ("lang",)):  # first in slots, so that no task gets a frequent language from all partitions
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("order", "text"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= snippets)
     rows = sorted((r.lang, r.place, r.text.encode()[:WINDOW_BYTES]) for r in chosen.collect())
     if not rows:
         return None
