@@ -22,10 +22,6 @@ UNKNOWN = "und"
 _SLAB = 2048
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
-
-
 class ByteNetwork:
     """Weights of one direction each under ``f`` and ``b``, and the shared output layer."""
 
