@@ -77,22 +77,6 @@ def round_half_even(col, scale: int = 0) -> Column:
     return F.bround(_c(col), scale)
 
 
-def threshold_flag(col, at_most: int, sentinels: Sequence[int] = (-1,)) -> Column:
-    """1 if the code is at most ``at_most``, 0 above it, null on a sentinel or null code."""
-    c = _c(col)
-    expr = None
-    if sentinels:
-        expr = F.when(c.isin(*sentinels), F.lit(None).cast("int"))
-    cond = c <= at_most
-    expr = (expr.when(cond, 1) if expr is not None else F.when(cond, 1)).when(c.isNotNull(), 0)
-    return expr.cast("int")
-
-
-def in_range_flag(col, lo: int, hi: int) -> Column:
-    """1 if the code is in [lo, hi], 0 otherwise (also when null)."""
-    return F.when(_c(col).between(lo, hi), 1).otherwise(0).cast("int")
-
-
 def band_label(col, bands: Sequence[tuple[int, int, str]]) -> Column:
     """Label of the first inclusive ``(lo, hi, label)`` band holding the value, else null."""
     c = _c(col)
@@ -101,14 +85,3 @@ def band_label(col, bands: Sequence[tuple[int, int, str]]) -> Column:
         cond = c.between(lo, hi)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr if expr is not None else F.lit(None).cast("string")
-
-
-def map_codes(col, mapping: dict, keep_unmapped: bool = False) -> Column:
-    """Replace codes through a literal map; unmapped codes become null or are kept."""
-    if not mapping:
-        return _c(col) if keep_unmapped else F.lit(None)
-    pairs = []
-    for k, v in mapping.items():
-        pairs.extend([F.lit(k), F.lit(v)])
-    mapped = F.try_element_at(F.create_map(*pairs), _c(col))
-    return F.coalesce(mapped, _c(col).cast("string")) if keep_unmapped else mapped

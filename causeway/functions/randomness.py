@@ -19,8 +19,3 @@ def hash_uniform(seed: int, *keys) -> Column:
     h = F.xxhash64(F.lit(int(seed)), *cols)
     top = F.shiftrightunsigned(h, 11)
     return (top.cast("double") + F.lit(0.5)) / F.lit(_TWO_53)
-
-
-def hash_bernoulli(seed: int, p: float, *keys) -> Column:
-    """0/1 draw with probability ``p`` of 1."""
-    return (hash_uniform(seed, *keys) < F.lit(p)).cast("int")

@@ -72,11 +72,6 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Frequencies of each observed combination, nulls included as their own level."""
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-
-
 def shares_by_dimension(df: DataFrame, dimensions: dict[str, Column], outcome: str) -> DataFrame:
     """Frequencies of ``outcome`` per level of several dimensions, stacked, with the share within the level.
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from causeway.functions.codes import parse_month
+from causeway.functions.codes import days_to_months, parse_month
 from causeway.operators.ingest import current_person_months, quarantine
 from causeway.operators.panel import with_event_time, with_person_windows
 from causeway.sources.survey import PERSON_MONTH_SCHEMA
@@ -69,3 +69,11 @@ def test_person_windows_hand_case(spark):
     assert [r["ref_month_ns"] for r in out] == [None, None, 2, 2, None, None]
     assert [r["ref_month"] for r in out] == [None, 1, 1, None, None, None]
     assert [r["end_weight"] for r in out] == [2.0, 2.0, 4.0, 4.0, 7.0, 7.0]
+
+
+def test_event_time_in_units_of_30_days_rounds_down(spark):
+    event = dt.date(2010, 1, 31)
+    days = [-31, -30, -1, 0, 29, 30, None]
+    dates = [(i, None if d is None else event + dt.timedelta(days=d), event) for i, d in enumerate(days)]
+    rows = spark.createDataFrame(dates, "i int, time date, event date").select("i", days_to_months("time", "event").alias("n")).orderBy("i").collect()
+    assert [r.n for r in rows] == [-2, -1, -1, 0, 0, 1, None]
