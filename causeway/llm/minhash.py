@@ -24,16 +24,24 @@ BAND_HASHES = 2
 LEADERS = 8
 # Leaders that one member is compared with in the first turn and in later ones: those it meets in most tables.
 PARTNERS = (4, 48)
+# Least share of a similarity that the minimum hashes of two texts must agree in before their sets are compared. Of pairs at a
+# similarity of exactly 75 %, which agree in 24 of 32 hashes on average, fewer than one in 10,000 agree in less than 14.
+AGREEMENT = 14 / 24
 _SLICE = 8192
 
 
-def bands(shingles: np.ndarray) -> list[int]:
-    """2 x BANDS signed 64-bit keys, each of BAND_HASHES minimum hashes."""
+def lowest_hashes(shingles: np.ndarray) -> np.ndarray:
+    """The minimum of each of 2 x BANDS x BAND_HASHES hash functions."""
     seeds = np.random.default_rng(4).integers(1, 2**63, (2 * BANDS * BAND_HASHES, 2), np.uint64) | np.uint64(1)
     lowest = np.full(len(seeds), 2**64 - 1, np.uint64)
     for at in range(0, len(shingles), _SLICE):
         values = (shingles[None, at : at + _SLICE] ^ seeds[:, :1]) * seeds[:, 1:]
         np.minimum(lowest, values.min(axis=1), out=lowest)
+    return lowest
+
+
+def bands(lowest: np.ndarray) -> list[int]:
+    """2 x BANDS signed 64-bit keys, each of BAND_HASHES minimum hashes."""
     keys = np.zeros(2 * BANDS, np.uint64)
     for own in lowest.reshape(2 * BANDS, BAND_HASHES).T:
         keys = mixed(keys ^ own, 1)
@@ -41,31 +49,40 @@ def bands(shingles: np.ndarray) -> list[int]:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles, digest of its words, bands (null if it has no words)."""
+    """Per document: doc_id, n_shingles, digest of its words, bands and a byte of each minimum hash (null if it has no words)."""
 
     def rows_of(batches):
         for batch in batches:
-            counts, digests, keys = [], [], []
+            counts, digests, keys, marks = [], [], [], []
             for text in batch["text"]:
                 words = normal_words(text)
                 own = np.unique(shingle_hashes(words))
                 counts.append(len(own))
                 digests.append(hashlib.blake2b(b" ".join(words), digest_size=16).digest())
-                keys.append(bands(own) if words else None)
-            yield {"doc_id": batch["doc_id"], "n_shingles": counts, "digest": digests, "bands": keys}
+                lowest = lowest_hashes(own)
+                keys.append(bands(lowest) if words else None)
+                marks.append((lowest >> np.uint64(24)).astype(np.uint8).tobytes() if words else None)
+            yield {"doc_id": batch["doc_id"], "n_shingles": counts, "digest": digests, "bands": keys, "marks": marks}
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
-    return scan(texts, rows_of, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    return scan(texts, rows_of, "doc_id long, n_shingles long, digest binary, bands array<long>, marks binary")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets have an intersection of at least ``percent`` % of their union."""
+    """The pairs (a, b) whose shingle sets have an intersection of at least ``percent`` % of their union.
+
+    Sets whose sizes alone rule that out aren't compared, nor are those whose minimum hashes hardly agree.
+    """
+    least = AGREEMENT * 2 * BANDS * BAND_HASHES * percent / 100
 
     def rows_of(batches):
         for batch in batches:
             sets: dict[bytes, np.ndarray] = {}
             kept = []
-            for x, y in zip(batch["text_a"], batch["text_b"]):
+            for x, y, *marks in zip(batch["text_a"], batch["text_b"], batch["marks_a"], batch["marks_b"]):
+                if None not in marks and np.equal(*(np.frombuffer(m, np.uint8) for m in marks)).sum() < least:
+                    kept.append(False)
+                    continue
                 for text in (x, y):
                     if text not in sets:
                         sets[text] = np.unique(shingle_hashes(normal_words(text)))
@@ -75,8 +92,10 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
     sides = pairs
     for side in "ab":
-        sides = sides.join(texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return scan(sides.select("a", "b", "text_a", "text_b"), rows_of, "a long, b long")
+        named = [F.col(c).alias(f"{c}_{side}") for c in ("text", "n_shingles", "marks")]
+        sides = sides.join(texts.select(F.col("node").alias(side), *named), side)
+    near = (100 * F.col("n_shingles_a") >= percent * F.col("n_shingles_b")) & (100 * F.col("n_shingles_b") >= percent * F.col("n_shingles_a"))
+    return scan(sides.where(F.coalesce(near, F.lit(True))).select("a", "b", "text_a", "text_b", "marks_a", "marks_b"), rows_of, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -92,7 +111,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     sketched = written(sketches(docs), "sketches")
     with_id = sketched.where("doc_id is not null and bands is not null")
-    first = with_id.groupBy("digest").agg(F.min("doc_id").alias("node"), F.min("bands").alias("bands"))
+    first = with_id.groupBy("digest").agg(F.min(F.struct(F.col("doc_id").alias("node"), "n_shingles", "bands", "marks")).alias("own"))
+    first = first.select("digest", "own.*")
     table = F.sequence(F.lit(0), F.lit(BANDS * BANDS - 1))
     keys = F.transform(table, lambda t: F.xxhash64(F.get("bands", (t / BANDS).cast("int")), F.get("bands", t % BANDS + BANDS), t))
     entries = first.select("node", F.explode(keys).alias("key"))
@@ -100,7 +120,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     buckets = written(entries.join(shared, "key"), "buckets")
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), utf8("text").alias("text"))
-    texts = written(texts.join(buckets.select("node").distinct(), "node", "left_semi"), "candidate-texts")
+    # An id with several texts has no size and hashes of its own, so its texts are always compared.
+    single = [F.when(F.count("*") == 1, F.min(c)).alias(c) for c in ("n_shingles", "marks")]
+    compared = first.groupBy("node").agg(*single).join(buckets.select("node").distinct(), "node", "left_semi")
+    texts = written(texts.join(compared, "node"), "candidate-texts")
 
     named = written(with_id.select("doc_id", "digest").join(first.select("digest", "node"), "digest").select("doc_id", "node").distinct(), "copies")
     repeated = named.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")

@@ -89,7 +89,7 @@ def test_bands_collide_as_often_as_designed():
     found = 0
     for _ in range(400):
         common, left, right = (draw.integers(0, 2**63, n, np.uint64) for n in (300, 50, 50))  # a similarity of 0.75
-        a, b = minhash.bands(np.concatenate([common, left])), minhash.bands(np.concatenate([common, right]))
+        a, b = (minhash.bands(minhash.lowest_hashes(np.concatenate([common, own]))) for own in (left, right))
         same = np.array(a) == np.array(b)
         found += same[: minhash.BANDS].any() and same[minhash.BANDS :].any()
     assert found >= 392
