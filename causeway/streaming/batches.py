@@ -5,14 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from causeway.operators.ingest import PERSON_KEY
 from causeway.operators.panel import PANEL_COLUMNS, participation_flag, person_ids, with_event_time, with_person_windows
 from causeway.session import small
 from causeway.sources.survey import SurveyTables
-from causeway.streaming.store import CurrentStore, person_bucket, store_for, stored_path
+from causeway.streaming.store import PARTS, CurrentStore, PartTable, store_for, stored_path
 
 
 def delivery_cuts(raw: DataFrame, n_batches: int) -> list[dt.datetime]:
@@ -71,24 +71,24 @@ def _panel_core(current: DataFrame, state_codes: DataFrame, policy_calendar: Dat
     )
 
 
-def refresh_panel(spark: SparkSession, store: CurrentStore, core_path: str, touched: Sequence[int], tables: SurveyTables, treated: Sequence[int]) -> None:
-    """Recompute the stored panel rows of the touched person buckets only."""
-    if not touched:
-        return
-    part = store.read().where(F.col("bucket").isin(list(touched))).drop("bucket")
-    core = _panel_core(part, tables.state_codes(), tables.policy_calendar(), treated)
-    core = core.withColumn("bucket", person_bucket(store.buckets))
-    # An empty row for each bucket, so that one whose last panel row has gone is replaced too; joins drop it.
-    marks = spark.createDataFrame([(int(b),) for b in touched], "bucket int")
-    core = core.unionByName(marks, allowMissingColumns=True).checkpoint(eager=True)
-    core.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(core_path)
+def refresh_panel(store: CurrentStore, panel: PartTable, persons: DataFrame, tables: SurveyTables, treated: Sequence[int]) -> None:
+    """Add the panel rows of ``persons`` anew as a part of the stored panel; other persons' rows aren't touched."""
+    core = _panel_core(store.current(persons), tables.state_codes(), tables.policy_calendar(), treated)
+    # A row without an outcome for each person, so that one whose last panel row has gone is replaced too.
+    panel.append(core.unionByName(persons, allowMissingColumns=True))
+    if len(panel.parts()) > PARTS:
+        panel.append(_latest_rows(panel).drop("part"), "full")
 
 
-def refreshed_panel(spark: SparkSession, store: CurrentStore, core_path: str) -> DataFrame:
+def _latest_rows(panel: PartTable) -> DataFrame:
+    """Each person's panel rows from the last part that has the person."""
+    last = F.max("part").over(Window.partitionBy(*PERSON_KEY))
+    return panel.read().withColumn("_last", last).where("part = _last and rm_lfp is not null").drop("_last")
+
+
+def refreshed_panel(store: CurrentStore, panel: PartTable) -> DataFrame:
     """The stored panel with person ids recomputed over all current persons (ids of others may shift)."""
-    ids = person_ids(store.current())
-    core = spark.read.parquet(core_path).drop("bucket")
-    return core.join(ids, list(PERSON_KEY)).select(*PANEL_COLUMNS)
+    return _latest_rows(panel).join(person_ids(store.current()), list(PERSON_KEY)).select(*PANEL_COLUMNS)
 
 
 def incremental_panel_refresh(spark: SparkSession, data_dir: str, n_batches: int = 8) -> DataFrame:
@@ -99,8 +99,8 @@ def incremental_panel_refresh(spark: SparkSession, data_dir: str, n_batches: int
     raw = tables.person_months()
     treated = treated_codes(spark, data_dir)
     store = store_for(spark, "refresh_current", data_dir)
-    core_path = stored_path(spark, "refresh_panel_core", data_dir)
+    panel = PartTable(spark, stored_path(spark, "refresh_panel_core", data_dir))
     for i, pred in enumerate(batch_filters(delivery_cuts(raw, n_batches))):
-        touched = store.merge(raw.where(pred), f"b{i:04d}")
-        refresh_panel(spark, store, core_path, touched, tables, treated)
-    return refreshed_panel(spark, store, core_path)
+        persons = store.merge(raw.where(pred), f"b{i:04d}")
+        refresh_panel(store, panel, persons, tables, treated)
+    return refreshed_panel(store, panel)

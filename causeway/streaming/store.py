@@ -1,70 +1,103 @@
-"""The stored current person-month table, bucketed by person and updated partition by partition.
+"""The stored current person-month table, kept as one part for each delivery batch.
 
-Rows are hash-bucketed by person, so a delivery batch rewrites only the
-buckets it touches. The merge rule is the ingest rule: a record replaces the
-stored one of its person-month only if it was delivered later, or at the same
-time with a larger ``rec_id``. Applying a batch twice gives the same table,
-which makes replays after a failure harmless.
+A batch is written beside what is stored and never changes it. A part counts once Spark has marked it as complete, so a job
+may stop anywhere: a part cut short is ignored, and the batch is written again on restart. Readers take the latest record
+of each person-month over all parts, which makes a part written twice harmless. Now and then the parts are
+written together as one. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from causeway.operators.ingest import PERSON_KEY, current_person_months, with_reason
-from causeway.session import collect_small, shared_dir, table_path
+from causeway.operators.ingest import PERSON_KEY, current_person_months, latest_per_key, with_reason
+from causeway.session import shared_dir, table_path
 from causeway.sources.survey import PERSON_MONTH_COLUMNS, PERSON_MONTH_SCHEMA
 
-BUCKETS = 64
+# Parts after which they are written together as one.
+PARTS = 16
 
 
-def person_bucket(buckets: int = BUCKETS):
-    """Bucket of a person key (after ``ssuid`` normalisation)."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in PERSON_KEY]), F.lit(buckets)).cast("int")
+@dataclass
+class PartTable:
+    """Numbered parts under ``path``; column ``part`` of the rows holds the number."""
+
+    spark: SparkSession
+    path: str
+
+    def parts(self) -> list[str]:
+        """Folders of the complete parts that count, oldest first: the last full one and those after it."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return []
+        marks = files.globStatus(folder.suffix("/*/_SUCCESS"))
+        names = sorted(mark.getPath().getParent().getName() for mark in marks)
+        full = [i for i, name in enumerate(names) if "-full-" in name]
+        return [f"{self.path}/{name}" for name in names[full[-1] if full else 0 :]]
+
+    def append(self, rows: DataFrame, kind: str = "batch") -> DataFrame:
+        """Write ``rows`` as the next part and read them back."""
+        parts = self.parts()
+        number = int(parts[-1].rsplit("/", 1)[1].split("-")[0]) + 1 if parts else 0
+        path = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        writer = rows.withColumn("part", F.lit(number).cast("long")).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def read(self) -> DataFrame | None:
+        """Rows of all parts that count; None before the first one."""
+        parts = self.parts()
+        return self.spark.read.parquet(*parts) if parts else None
+
+
+def of_persons(rows: DataFrame, persons: DataFrame) -> DataFrame:
+    """The rows of the persons with the given keys; a missing part of a key matches a missing one."""
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in PERSON_KEY]
+    return rows.join(persons.select(*[F.col(k).alias(f"_{k}") for k in PERSON_KEY]), reduce(and_, same), "left_semi")
 
 
 @dataclass
 class CurrentStore:
-    """A current person-month table at ``path``, partitioned by person bucket."""
+    """A current person-month table at ``path``."""
 
     spark: SparkSession
     path: str
-    buckets: int = BUCKETS
+
+    @property
+    def table(self) -> PartTable:
+        return PartTable(self.spark, self.path.rstrip("/"))
 
     @property
     def quarantine_path(self) -> str:
         return self.path.rstrip("/") + "_quarantine"
 
-    def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf).exists(p)
-
-    def read(self) -> DataFrame:
-        if not self.exists():
-            empty = self.spark.createDataFrame([], PERSON_MONTH_SCHEMA)
-            return empty.withColumn("bucket", F.lit(0).cast("int")).limit(0)
-        return self.spark.read.parquet(self.path)
+    def records(self) -> DataFrame:
+        """Every stored record, superseded ones included."""
+        stored = self.table.read()
+        return self.spark.createDataFrame([], PERSON_MONTH_SCHEMA) if stored is None else stored.select(*PERSON_MONTH_COLUMNS)
 
-    def current(self) -> DataFrame:
-        return self.read().select(*PERSON_MONTH_COLUMNS)
+    def current(self, persons: DataFrame | None = None) -> DataFrame:
+        """The latest record of each person-month, of all persons or of those given by their keys."""
+        records = self.records()
+        if persons is not None:
+            records = of_persons(records, persons)
+        return latest_per_key(records).select(*PERSON_MONTH_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_path).dropDuplicates(["rec_id"]).select(
             "rec_id", "source_file", "reason"
         )
 
-    def merge(self, batch: DataFrame, batch_id: str, delta=None):
-        """Upsert one batch of raw delivered rows; returns the buckets that were rewritten.
-
-        With ``delta``, a function of (rows before, rows after) over the touched
-        buckets, also returns its result, materialised before the rewrite.
-        """
+    def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
+        """Store one batch of raw delivered rows; returns the keys of the persons in it."""
         checked = with_reason(batch)
         (
             checked.where(F.col("reason").isNotNull())
@@ -76,24 +109,10 @@ class CurrentStore:
             .partitionBy("batch")
             .parquet(self.quarantine_path)
         )
-        candidates = current_person_months(batch).withColumn("bucket", person_bucket(self.buckets))
-        touched = sorted(int(r["bucket"]) for r in collect_small(candidates.select("bucket").distinct()))
-        if not touched:
-            return ([], None) if delta is not None else []
-        stored = self.read().where(F.col("bucket").isin(touched)).select(*PERSON_MONTH_COLUMNS)
-        merged = current_person_months(stored.unionByName(candidates.select(*PERSON_MONTH_COLUMNS)))
-        # Cut the lineage to the stored files before their partitions are overwritten.
-        merged = merged.withColumn("bucket", person_bucket(self.buckets)).checkpoint(eager=True)
-        change = None
-        if delta is not None:
-            change = delta(stored, merged.select(*PERSON_MONTH_COLUMNS)).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path)
-        )
-        return (touched, change) if delta is not None else touched
+        added = self.table.append(current_person_months(batch))
+        if len(self.table.parts()) > PARTS:
+            self.table.append(self.current(), "full")
+        return added.select(*PERSON_KEY).distinct()
 
 
 def stored_path(spark: SparkSession, name: str, data_dir: str) -> str:

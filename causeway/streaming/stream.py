@@ -2,7 +2,7 @@
 
 Delivered extract files land in a folder; a file-source stream reads them with
 the declared schema and ``foreachBatch`` upserts each micro-batch into the
-bucketed current table. Progress lives in the checkpoint location, and every
+stored current table. Progress lives in the checkpoint location, and every
 batch is idempotent, so a stopped job restarts without loss or double
 counting, and a replayed micro-batch changes nothing.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from causeway.functions.codes import make_month
 from causeway.session import small
 from causeway.sources.survey import PERSON_MONTH_SCHEMA
-from causeway.streaming.store import CurrentStore
+from causeway.streaming.store import CurrentStore, of_persons
 
 
 def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -57,15 +57,15 @@ def run_rates_stream(
 ) -> None:
     """Keep monthly participation counts per state up to date.
 
-    After a batch is merged, the months it delivers are counted anew from the stored table. The counts depend on stored rows
-    alone, so a batch replayed after a stop anywhere gives the same result.
+    After a batch is merged, all months in which its persons have or had a record are counted anew from the stored table, as a
+    revision may move a record to another month. The counts depend on stored rows alone, so a batch replayed after a stop anywhere gives the same result.
     """
     states = small(state_codes.select(F.col("state_code").alias("_code"), F.col("state_name").alias("state")))
     month = make_month("rhcalyr", "rhcalmn").alias("date")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, f"r{batch_id:08d}")
-        months = batch.select(month).where(F.col("date").isNotNull()).distinct()
+        persons = store.merge(batch, f"r{batch_id:08d}")
+        months = of_persons(store.records(), persons).select(month).where(F.col("date").isNotNull()).distinct()
         counts = monthly_counts(store.current().select("*", month).join(months, "date", "left_semi"), states)
         # A row without a state for each month, so that a month without counted rows is replaced too.
         counts = counts.unionByName(months, allowMissingColumns=True)
