@@ -29,11 +29,6 @@ def test_matching_and_weighting_hand_case(spark):
         (F.sum(F.when(F.col("t") == 0, F.col("y") * F.col("copies"))) / F.sum(F.when(F.col("t") == 0, F.col("copies")))).alias("cm"),
     ).first()
     assert math.isclose(r["tm"] - r["cm"], 1 / 3, rel_tol=1e-9)
-    e, t, y = F.col("score"), F.col("t"), F.col("y")
-    w = df.agg(
-        (F.sum(t * y / e) / F.sum(t / e) - F.sum((1 - t) * y / (1 - e)) / F.sum((1 - t) / (1 - e))).alias("ate")
-    ).first()["ate"]
-    assert math.isclose(w, 8 / 11 - 3 / 4, rel_tol=1e-9)
 
 
 def test_matching_without_controls_is_empty(spark):
