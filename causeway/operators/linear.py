@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from causeway.functions.normal import Z_975, two_sided_p
 from causeway.operators.moments import Gram, Term, gram_pass, kept_columns
-from causeway.session import collect_small
 
 
 @dataclass

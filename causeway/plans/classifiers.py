@@ -8,7 +8,6 @@ the held-out rows are set aside before balancing and hold no synthetic rows.
 
 from __future__ import annotations
 
-import math
 import threading
 
 import numpy as np

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from causeway.operators.describe import describe_numeric, profile_columns
 from causeway.operators.ingest import delivery_quality

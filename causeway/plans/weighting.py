@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from causeway.operators.describe import box_stats, histogram, kernel_density
-from causeway.operators.linear import ols, small_frame, solve_gram
+from causeway.operators.linear import small_frame, solve_gram
 from causeway.operators.logit import LogitModel, fit_logits, probability_col
 from causeway.operators.matching import matched_sample as build_matched_sample
 from causeway.operators.matching import nearest_matches

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from causeway.functions.codes import days_to_months, parse_month
 from causeway.operators.ingest import current_person_months, quarantine
 from causeway.operators.panel import with_event_time, with_person_windows
