@@ -54,6 +54,17 @@ def test_groups_match_brute_force(spark):
     assert got == brute_force(rows)
 
 
+def test_copies_linked_only_through_their_original(spark):
+    draw = random.Random(3)
+    words = [f"w{draw.randrange(10**6)}" for _ in range(200)]
+    texts = [" ".join(_edited(draw, words, 5)) for _ in range(700)]
+    texts.insert(431, " ".join(words))
+    rows = list(enumerate(texts))
+    want = brute_force(rows)
+    assert sum(kept for *_, kept in want) < 5
+    assert {tuple(r) for r in minhash.near_duplicates(documents(spark, texts)).collect()} == want
+
+
 def test_odd_rows_and_repeated_ids(spark):
     texts = [*ODD_TEXTS, "a", "A ", "word " * 9_000 + "more"]
     docs = with_odd_columns(documents(spark, texts), "node", "digest", "kept", "component_id")
