@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from causeway.llm import decontamination, language_id, markov, minhash, packing, passages, repeats, sharding, token_counts, vectors
+from causeway.llm import decontamination, encoding, language_id, markov, minhash, packing, passages, repeats, sharding, token_counts, vectors
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +87,14 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate passages of 50 words or more that earlier documents have too, and every text without them."""
     return passages.remove_repeated_passages(_documents(spark, data_dir))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    coded = encoding.encode_texts(_documents(spark, data_dir), _vocabulary("word_bpe_49k.json"))
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
