@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from causeway.llm import decontamination, encoding, language_id, markov, minhash, packing, passages, repeats, sharding, token_counts, vectors
+from causeway.llm import decontamination, encoding, language_id, markov, minhash, packing, passages, repeats, sharding, token_counts, vectors, whitening
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +98,10 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened values of every embedding along its first eight principal components."""
+    rows = whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"), components=8)
+    # The exact sum can outgrow a long on large tables; it is null there.
+    return rows.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
