@@ -1,6 +1,6 @@
 """Participation classifiers: random forest, entropy trees, pruning, and boosted trees.
 
-Trees are grown by MLlib on the cluster. Splits into training and held-out
+Trees and forests grow on counted cells of equal features; boosting is MLlib's. Splits into training and held-out
 rows come from a distributed rank of a row hash, so their sizes are exact and
 do not depend on partitioning. Boosted trees train on rows balanced by SMOTE;
 the held-out rows are set aside before balancing and hold no synthetic rows.
@@ -11,36 +11,27 @@ from __future__ import annotations
 import threading
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+import pandas as pd
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from causeway.functions.randomness import hash_uniform
 from causeway.operators.linear import small_frame
 from causeway.operators.moments import Term
 from causeway.operators.oversample import smote
 from causeway.operators.resample import assign_folds, exact_split
-from causeway.operators.trees import (
-    collapsed_at,
-    count_leaves,
-    leaf_rules,
-    leaves_in_order,
-    majority,
-    node_table,
-    pruned_leaf_of,
-    pruning_path,
-)
+from causeway.operators.trees import Cells, Tree, bootstrap, count_cells, grow_in_tasks, grow_tree, pruning_path, rules
 from causeway.plans.regression import states_present
 from causeway.plans.study import _memo, panel_table, treated_codes
 from causeway.plans.weighting import standardised
-from causeway.session import collect_small
 
 SEED = 42
 FOREST_TREES = 100
-FOREST_DEPTH = 30  # MLlib's limit on tree depth
 MAX_BINS = 64
-UNBOUNDED_DEPTH = 30  # MLlib's limit on tree depth
+PRUNING_FOLDS = 10
 SMOTE_NEIGHBOURS = 5
 BOOST_ROUNDS = 200
 BOOST_DEPTH = 3
@@ -83,18 +74,32 @@ def _split(spark: SparkSession, data_dir: str, fraction: float, standardise: boo
     return _memo(spark, data_dir, name, lambda: exact_split(rows, fraction, SEED, ["rec_id"])), names
 
 
-def _forest(spark: SparkSession, data_dir: str):
+def _cells(split: DataFrame, names: list[str]) -> Cells:
+    """All rows counted by features; the first column of counts is the training rows, the second the held-out ones."""
+    return count_cells(split, names, ["y"], group="is_test", groups=2)
+
+
+def _forest(spark: SparkSession, data_dir: str) -> tuple[pd.DataFrame, list[str]]:
+    """Votes of each tree: its share of impurity decrease by feature, and its probability of participation by cell."""
     key = (spark.sparkContext.applicationId, data_dir, "forest")
     with _LOCK:
         if key not in _MODELS:
             split, names = _split(spark, data_dir, 0.3, False, "forest_split")
-            train = _assemble(split.where(F.col("is_test") == 0), names)
-            rf = RandomForestClassifier(
-                labelCol="y", featuresCol="features", numTrees=FOREST_TREES, impurity="gini",
-                featureSubsetStrategy="sqrt", maxDepth=FOREST_DEPTH, maxBins=MAX_BINS, seed=SEED,
-                bootstrap=True, subsamplingRate=1.0,
-            )
-            _MODELS[key] = (rf.fit(train), split, names)
+            cells = _cells(split, names)
+            tried = max(1, int(len(names) ** 0.5))
+
+            def grow(cells: Cells, orders: np.ndarray, i: int) -> pd.DataFrame:
+                rng = np.random.default_rng([SEED, i])
+                rows, positives = bootstrap(cells.rows[:, 0], cells.positives["y"][:, 0], rng)
+                tree = grow_tree(cells, rows, positives, tried=tried, rng=rng, orders=orders)
+                inner = tree.feature >= 0
+                decrease = np.bincount(tree.feature[inner], tree.gain[inner], minlength=len(names))
+                leaf = tree.leaves_of(cells.codes)
+                shares = tree.positives[leaf] / np.maximum(tree.rows[leaf], 1)
+                return pd.DataFrame({"importance": [decrease / max(decrease.sum(), 1e-300)], "shares": [shares]})
+
+            grown = grow_in_tasks(split, cells, FOREST_TREES, grow, "importance array<double>, shares array<double>", per_task=10).toPandas()
+            _MODELS[key] = (cells, np.mean(list(grown["importance"]), axis=0), np.mean(list(grown["shares"]), axis=0), names)
         return _MODELS[key]
 
 
@@ -108,52 +113,42 @@ HOLDOUT_SCHEMA = T.StructType(
 )
 
 
-def _holdout(model, split: DataFrame, names: list[str]) -> dict:
-    scored = model.transform(_assemble(split.where(F.col("is_test") == 1), names))
-    row = scored.agg(F.avg((F.col("prediction") == F.col("y")).cast("double")).alias("acc")).first()
-    counts = split.groupBy("is_test").count().collect()
-    n = {r["is_test"]: r["count"] for r in counts}
-    acc = row["acc"]
-    return {"n_train": int(n.get(0, 0)), "n_test": int(n.get(1, 0)), "accuracy": acc, "mse": 1 - acc if acc is not None else None}
+def _hits(cells: Cells, predicted: np.ndarray) -> float | None:
+    """Share of held-out rows whose outcome is as predicted for their cell."""
+    rows, positives = cells.rows[:, 1], cells.positives["y"][:, 1]
+    return float(np.where(predicted, positives, rows - positives).sum() / rows.sum()) if rows.sum() else None
 
 
 def forest_participation_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """100-tree random forest (Gini, √p features per split) scored on an exact 30% holdout."""
-    model, split, names = _forest(spark, data_dir)
-    return small_frame(spark, [_holdout(model, split, names)], HOLDOUT_SCHEMA)
+    cells, _, shares, _ = _forest(spark, data_dir)
+    accuracy = _hits(cells, shares > 0.5)
+    n_train, n_test = (int(n) for n in cells.rows.sum(axis=0))
+    row = {"n_train": n_train, "n_test": n_test, "accuracy": accuracy, "mse": None if accuracy is None else 1 - accuracy}
+    return small_frame(spark, [row], HOLDOUT_SCHEMA)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of the participation forest ranked by normalised mean impurity decrease."""
-    model, _, names = _forest(spark, data_dir)
-    imp = model.featureImportances.toArray()
-    order = sorted(range(len(names)), key=lambda i: (-imp[i], names[i]))
-    rows = [{"feature": names[i], "importance": float(imp[i]), "rank": r + 1} for r, i in enumerate(order)]
+    _, decrease, _, names = _forest(spark, data_dir)
+    importance = decrease / decrease.sum() if decrease.sum() > 0 else decrease
+    order = sorted(range(len(names)), key=lambda i: (-importance[i], names[i]))
+    rows = [{"feature": names[i], "importance": float(importance[i]), "rank": r + 1} for r, i in enumerate(order)]
     schema = T.StructType([
         T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType()), T.StructField("rank", T.IntegerType())
     ])
     return small_frame(spark, rows, schema)
 
 
-def _entropy_tree(max_depth: int) -> DecisionTreeClassifier:
-    return DecisionTreeClassifier(
-        labelCol="y", featuresCol="features", impurity="entropy", maxDepth=max_depth, maxBins=MAX_BINS,
-        minInstancesPerNode=1, minInfoGain=0.0, seed=SEED, leafCol="leaf",
-    )
-
-
-def _entropy_trees(spark: SparkSession, data_dir: str):
+def _entropy_trees(spark: SparkSession, data_dir: str) -> tuple[dict[int | None, Tree], Cells, list[str]]:
+    """The unbounded entropy tree and the one of depth 6, grown on half the rows."""
     key = (spark.sparkContext.applicationId, data_dir, "entropy_trees")
     with _LOCK:
         if key not in _MODELS:
             split, names = _split(spark, data_dir, 0.5, True, "tree_split")
-            train = _assemble(split.where(F.col("is_test") == 0), names).cache()
-            trees = {}
-            for depth in (None, 6):
-                model = _entropy_tree(UNBOUNDED_DEPTH if depth is None else depth).fit(train)
-                trees[depth] = (model, node_table(spark, model, f"entropy_tree_{depth or 'full'}"))
-            train.unpersist()
-            _MODELS[key] = (trees, split, names)
+            cells = _cells(split, names)
+            trees = {depth: grow_tree(cells, cells.rows[:, 0], cells.positives["y"][:, 0], "entropy", max_depth=depth) for depth in (None, 6)}
+            _MODELS[key] = (trees, cells, names)
         return _MODELS[key]
 
 
@@ -173,13 +168,11 @@ def entropy_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf rules with training class counts of the unbounded and the depth-6 entropy tree."""
     trees, _, names = _entropy_trees(spark, data_dir)
     rows = []
-    for depth, (_, nodes) in trees.items():
-        rules = leaf_rules(nodes, names)
-        for i, leaf in enumerate(leaves_in_order(nodes)):
-            c = nodes[leaf].counts
-            n0, n1 = (int(round(c[0])), int(round(c[1]))) if len(c) > 1 else (int(round(c[0])), 0)
-            rows.append({"max_depth": depth, "leaf": i, "rule": rules[leaf], "n_0": n0, "n_1": n1,
-                         "prediction": 1 if n1 > n0 else 0})
+    for depth, tree in trees.items():
+        for i, (leaf, rule) in enumerate(rules(tree, names)):
+            n_1 = int(tree.positives[leaf])
+            n_0 = int(tree.rows[leaf]) - n_1
+            rows.append({"max_depth": depth, "leaf": i, "rule": rule, "n_0": n_0, "n_1": n_1, "prediction": int(n_1 > n_0)})
     return small_frame(spark, rows, RULE_SCHEMA)
 
 
@@ -196,41 +189,29 @@ METRIC_SCHEMA = T.StructType(
 
 def tree_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion matrix, accuracy and log loss of the unbounded entropy tree on the held-out half."""
-    trees, split, names = _entropy_trees(spark, data_dir)
-    model, _ = trees[None]
-    scored = model.transform(_assemble(split.where(F.col("is_test") == 1), names))
-    p1 = F.least(F.greatest(_prob1(), F.lit(1e-15)), F.lit(1 - 1e-15))
-    y = F.col("y")
-    loss = -(y * F.log(p1) + (1 - y) * F.log(1 - p1))
-    totals = scored.agg(F.avg(loss).alias("ll"), F.avg((F.col("prediction") == y).cast("double")).alias("acc")).first()
-    cells = {(int(r["a"]), int(r["p"])): r["n"] for r in scored.groupBy(y.cast("int").alias("a"), F.col("prediction").cast("int").alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = [{"actual": a, "predicted": p, "n": int(cells.get((a, p), 0)), "accuracy": totals["acc"], "log_loss": totals["ll"]}
-            for a in (0, 1) for p in (0, 1)]
-    return small_frame(spark, rows, METRIC_SCHEMA)
-
-
-def _prob1():
-    from pyspark.ml.functions import vector_to_array
-
-    return F.element_at(vector_to_array("probability"), 2)
+    trees, cells, _ = _entropy_trees(spark, data_dir)
+    tree, rows, positives = trees[None], cells.rows[:, 1], cells.positives["y"][:, 1]
+    leaf = tree.leaves_of(cells.codes)
+    share = tree.positives[leaf] / np.maximum(tree.rows[leaf], 1)
+    predicted, clipped, total = 2 * tree.positives[leaf] > tree.rows[leaf], np.clip(share, 1e-15, 1 - 1e-15), rows.sum()
+    loss = -float((positives * np.log(clipped) + (rows - positives) * np.log1p(-clipped)).sum() / total) if total else None
+    counts = {(a, p): int((positives if a else rows - positives)[predicted == p].sum()) for a in (0, 1) for p in (0, 1)}
+    table = [{"actual": a, "predicted": p, "n": n, "accuracy": _hits(cells, predicted), "log_loss": loss} for (a, p), n in counts.items()]
+    return small_frame(spark, table, METRIC_SCHEMA)
 
 
 def holdout_score(spark: SparkSession, data_dir: str, n_test: int = 200) -> DataFrame:
     """Unbounded entropy tree refitted without 200 hash-chosen rows and scored on them."""
     rows, names = classifier_rows(spark, data_dir, standardise=True)
-    from causeway.functions.randomness import hash_uniform
-
-    keyed = rows.withColumn("_u", hash_uniform(SEED + 1, "rec_id"))
-    test_ids = keyed.orderBy("_u", "rec_id").limit(n_test).select("rec_id", F.lit(1).alias("_test"))
-    marked = keyed.join(F.broadcast(test_ids), "rec_id", "left")
-    train = _assemble(marked.where(F.col("_test").isNull()), names)
-    test = _assemble(marked.where(F.col("_test") == 1), names)
-    model = _entropy_tree(UNBOUNDED_DEPTH).fit(train)
-    acc = model.transform(test).agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
-    n_tr = train.count()
-    n_te = test.count()
+    drawn = rows.select("rec_id", hash_uniform(SEED + 1, "rec_id").alias("_u")).orderBy("_u", "rec_id").limit(n_test)
+    marked = rows.join(F.broadcast(drawn.select("rec_id", F.lit(1).alias("_test"))), "rec_id", "left")
+    cells = _cells(marked.withColumn("is_test", F.coalesce("_test", F.lit(0))), names)
+    tree = grow_tree(cells, cells.rows[:, 0], cells.positives["y"][:, 0], "entropy")
+    leaf = tree.leaves_of(cells.codes)
+    accuracy = _hits(cells, 2 * tree.positives[leaf] > tree.rows[leaf])
+    n_train, held_out = (int(n) for n in cells.rows.sum(axis=0))
     schema = T.StructType([T.StructField("n_train", T.LongType()), T.StructField("n_test", T.LongType()), T.StructField("accuracy", T.DoubleType())])
-    return small_frame(spark, [{"n_train": n_tr, "n_test": n_te, "accuracy": acc}], schema)
+    return small_frame(spark, [{"n_train": n_train, "n_test": held_out, "accuracy": accuracy}], schema)
 
 
 PRUNE_SCHEMA = T.StructType(
@@ -243,40 +224,35 @@ PRUNE_SCHEMA = T.StructType(
 )
 
 
-def pruned_tree_cv(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def pruned_tree_cv(spark: SparkSession, data_dir: str, k: int = PRUNING_FOLDS) -> DataFrame:
     """Cost-complexity pruning path of the entropy tree and ten-fold CV accuracy per pruning strength.
 
-    Fold trees are grown by MLlib; held-out rows are reduced to counts per
-    (fold, leaf, class) in Spark, and pruning is applied to those counts.
+    Each fold's tree grows in a task of its own. Its pruning path carries the hits on the fold, so one walk down the
+    path gives the accuracy at every strength.
     """
-    trees, split, names = _entropy_trees(spark, data_dir)
-    _, full_nodes = trees[None]
-    path = pruning_path(full_nodes)
-    alphas = [a for a, _ in path]
-    leaves = [count_leaves(full_nodes, c) for _, c in path]
-    train = split.where(F.col("is_test") == 0).drop("is_test")
-    folded = _assemble(assign_folds(train, k, SEED + 2, ["rec_id"]), names).cache()
-    correct = np.zeros((k, len(alphas)))
-    sizes = np.zeros(k)
-    try:
-        for f in range(k):
-            model = _entropy_tree(UNBOUNDED_DEPTH).fit(folded.where(F.col("fold") != f))
-            nodes = node_table(spark, model, f"prune_fold_{f}")
-            order = leaves_in_order(nodes)
-            held = model.transform(folded.where(F.col("fold") == f)).groupBy("leaf", "y").agg(F.count(F.lit(1)).alias("n"))
-            counts = [(order[int(r["leaf"])], int(r["y"]), int(r["n"])) for r in collect_small(held)]
-            sizes[f] = sum(c[2] for c in counts)
-            fold_path = pruning_path(nodes)
-            for i, a in enumerate(alphas):
-                top = pruned_leaf_of(nodes, collapsed_at(fold_path, a))
-                correct[f, i] = sum(n for leaf, y, n in counts if majority(nodes[top[leaf]].counts) == y)
-    finally:
-        folded.unpersist()
-    acc = correct / np.where(sizes > 0, sizes, 1)[:, None]
-    means = acc.mean(axis=0)
-    best = int(np.flatnonzero(means == means.max())[0])
-    rows = [{"alpha": float(a), "leaves": int(l), "mean_accuracy": float(m), "is_best": i == best}
-            for i, (a, l, m) in enumerate(zip(alphas, leaves, means))]
+    trees, _, names = _entropy_trees(spark, data_dir)
+    path = pruning_path(trees[None])
+    split, _ = _split(spark, data_dir, 0.5, True, "tree_split")
+    folded = assign_folds(split.where(F.col("is_test") == 0), k, SEED + 2, ["rec_id"])
+    alphas = path["alpha"].to_numpy()
+
+    def grow(cells: Cells, orders: np.ndarray, fold: int) -> pd.DataFrame:
+        held, held_positives = cells.rows[:, fold], cells.positives["y"][:, fold]
+        tree = grow_tree(cells, cells.rows.sum(axis=1) - held, cells.positives["y"].sum(axis=1) - held_positives, "entropy", orders=orders)
+        leaf, size = tree.leaves_of(cells.codes), len(tree.feature)
+        rows, positives = np.bincount(leaf, held, size), np.bincount(leaf, held_positives, size)
+        for node in np.flatnonzero(tree.feature >= 0)[::-1]:
+            below = slice(tree.left[node], tree.left[node] + 2)
+            rows[node], positives[node] = rows[below].sum(), positives[below].sum()
+        own = pruning_path(tree, np.where(2 * tree.positives > tree.rows, positives, rows - positives))
+        hits = own["value"].to_numpy()[np.searchsorted(own["alpha"].to_numpy(), alphas + 1e-12, side="right") - 1]
+        return pd.DataFrame({"accuracy": [hits / held.sum() if held.sum() else np.full(len(alphas), np.nan)]})
+
+    cells = count_cells(folded, names, ["y"], group="fold", groups=k)
+    means = np.nanmean(list(grow_in_tasks(split, cells, k, grow, "accuracy array<double>").toPandas()["accuracy"]), axis=0)
+    best = int(np.argmax(means))
+    rows = [{"alpha": float(alpha), "leaves": int(leaves), "mean_accuracy": float(means[i]), "is_best": i == best}
+            for i, (alpha, leaves) in enumerate(zip(alphas, path["leaves"]))]
     return small_frame(spark, rows, PRUNE_SCHEMA)
 
 
