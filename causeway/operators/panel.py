@@ -79,21 +79,17 @@ def participation_flag(rmesr: str = "rmesr"):
     return F.when(c == -1, F.lit(None)).when(c.between(1, 7), 1).otherwise(0).cast("int")
 
 
-def analysis_panel(
-    current: DataFrame,
+def with_outcome(
+    df: DataFrame,
     state_codes: DataFrame,
     policy_calendar: DataFrame,
     treated_codes: Sequence[int],
 ) -> DataFrame:
-    """Turn current person-months into the analysis panel.
+    """Add state, exposure and participation; rows without the outcome or without a listed state are dropped.
 
-    Every derived column is computed before rows are dropped. A birth on or
-    after the first month of the state's policy start makes the row exposed
-    (``post_policy``); ``treated`` is exposure in one of ``treated_codes``.
-    Rows without the outcome or without a listed state are dropped last.
+    A birth on or after the first month of the state's policy start makes the row exposed
+    (``post_policy``); ``treated`` is exposure in one of ``treated_codes``. Each row is judged by itself.
     """
-    derived = with_person_windows(with_event_time(current))
-    ids = person_ids(derived)
     states = small(
         state_codes.select(F.col("state_code").alias("_code"), F.col("state_name").alias("state"))
     )
@@ -102,9 +98,8 @@ def analysis_panel(
             F.min(F.trunc("start_date", "month")).alias("_start")
         )
     )
-    panel = (
-        derived.join(ids, list(PERSON_KEY))
-        .join(states, F.col("tfipsst").cast("int") == F.col("_code"), "left")
+    return (
+        df.join(states, F.col("tfipsst").cast("int") == F.col("_code"), "left")
         .join(starts, F.col("tfipsst").cast("int") == F.col("_pcode"), "left")
         .withColumn(
             "post_policy",
@@ -121,6 +116,20 @@ def analysis_panel(
         .withColumn("rm_lfp", participation_flag())
         .where(F.col("rm_lfp").isNotNull() & F.col("state").isNotNull())
     )
+
+
+def analysis_panel(
+    current: DataFrame,
+    state_codes: DataFrame,
+    policy_calendar: DataFrame,
+    treated_codes: Sequence[int],
+) -> DataFrame:
+    """Turn current person-months into the analysis panel.
+
+    Every column that looks at a person's other rows is derived before rows are dropped.
+    """
+    derived = with_person_windows(with_event_time(current))
+    panel = with_outcome(derived.join(person_ids(derived), list(PERSON_KEY)), state_codes, policy_calendar, treated_codes)
     return panel.select(*PANEL_COLUMNS)
 
 

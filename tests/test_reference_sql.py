@@ -2,7 +2,7 @@
 
 import pytest
 
-from causeway.plans import descriptives, preparation
+from causeway.plans import descriptives, histories, preparation
 from tests.helpers import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
@@ -21,6 +21,9 @@ CASES = [
     (descriptives.state_period_crosstab, descriptives.STATE_PERIOD_CROSSTAB_SQL),
     (descriptives.event_time_participation, descriptives.EVENT_TIME_PARTICIPATION_SQL),
     (descriptives.weight_quantiles, descriptives.WEIGHT_QUANTILES_SQL),
+    (histories.panel_retention_by_wave, histories.PANEL_RETENTION_SQL),
+    (histories.labour_force_return_curve, histories.RETURN_CURVE_SQL),
+    (histories.labour_force_spells, histories.LABOUR_FORCE_SPELLS_SQL),
 ]
 
 
