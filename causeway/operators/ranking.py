@@ -79,33 +79,43 @@ def exact_quantiles(
 ) -> DataFrame:
     """Linear-interpolated quantiles at position ``q·(n−1)`` of each group's sorted non-null values.
 
-    Returns ``by..., q, n, value``. Only the two order statistics around each
-    position are fetched, by joining the ranked rows to a small target table.
+    Returns ``by..., q, n, value``. Equal values are counted before they are ordered, so a value that a third of all
+    rows share is one row here. Running sums of the counts show which values lie at the wanted positions.
     """
     by = list(by)
+    spark = df.sparkSession
+    shared_dir(spark)
     vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
-    ranked, sizes = positions(vals, ["_v"], by, out="_pos")
-    targets = (
-        sizes.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in probs])))
-        .withColumn("_h", F.col("q") * (F.col("n") - 1))
-        .withColumn("_lo", F.floor("_h").cast("long") + 1)
-        .withColumn("_hi", F.least(F.col("_lo") + 1, F.col("n")))
-        .withColumn("_frac", F.col("_h") - F.floor("_h"))
+    counted = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_m"))
+    # Range partitions are numbered once, for the reason given in ``positions``.
+    placed = (
+        counted.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *_cols([*by, "_v"]))
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
     )
-    wanted = targets.select(*by, F.col("_lo").alias("_pos")).union(targets.select(*by, F.col("_hi").alias("_pos"))).distinct()
-    wanted = F.broadcast(wanted) if not by else wanted
-    picked = ranked.join(wanted, [*by, "_pos"]).select(*by, "_pos", "_v")
-    lo = picked.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = picked.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_vhi")
-    return (
-        targets.join(lo, [*by, "_lo"]).join(hi, [*by, "_hi"])
-        .select(
-            *by,
-            "q",
-            "n",
-            (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("value"),
-        )
+    group = Window.partitionBy(*by)
+    parts = placed.groupBy("_pid", *by).agg(F.sum("_m").alias("_part")).select(
+        "_pid", *by,
+        F.sum("_part").over(group).alias("n"),
+        F.coalesce(F.sum("_part").over(group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+    )
+    inside = Window.partitionBy("_pid", *by).orderBy("_v")
+    ranked = placed.withColumn("_sum", F.sum("_m").over(inside)).join(F.broadcast(parts) if not by else parts, ["_pid", *by])
+    last = F.col("_before") + F.col("_sum")
+    at = ranked.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in probs]))).withColumns(
+        {"_h": F.col("q") * (F.col("n") - 1), "_last": last, "_first": last - F.col("_m")}
+    )
+    low = F.floor("_h") + 1
+    high = F.least(low + 1, F.col("n"))
+
+    def holds(place: Column) -> Column:
+        return (F.col("_first") < place) & (place <= F.col("_last"))
+
+    ends = at.where(holds(low) | holds(high)).groupBy(*by, "q", "n", "_h").agg(
+        F.max(F.when(holds(low), F.col("_v"))).alias("_low"), F.max(F.when(holds(high), F.col("_v"))).alias("_high")
     )
+    share = F.col("_h") - F.floor("_h")
+    return ends.select(*by, "q", "n", (F.col("_low") + share * (F.col("_high") - F.col("_low"))).alias("value"))
 
 
 def global_dense_rank(df: DataFrame, keys: Sequence[str], out: str = "rank") -> DataFrame:
