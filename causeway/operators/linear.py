@@ -91,6 +91,8 @@ def _residual(fit: LinearFit, y: Column | str) -> Column:
 def cluster_vcov(df: DataFrame, fit: LinearFit, y: Column | str, cluster: str) -> tuple[np.ndarray, int]:
     """Cluster-robust covariance over kept columns, with small-sample factor G/(G−1)·(N−1)/(N−K)."""
     kept = fit.kept
+    if not kept:
+        return np.zeros((0, 0)), 0
     r = _residual(fit, y)
     scored = df.select(F.col(cluster).alias("_g"), r.alias("_r"),
                        *[fit.terms[j].expr.cast("double").alias(f"_x{i}") for i, j in enumerate(kept)])
@@ -117,6 +119,8 @@ def hc1_vcov(df: DataFrame, fit: LinearFit, y: Column | str, weight: Column | st
     """Heteroskedasticity-robust (HC1) covariance over kept columns: N/(N−K)·B·(Σ w·x·x'·r²)·B."""
     kept = fit.kept
     k = len(kept)
+    if not kept:
+        return np.zeros((0, 0))
     r = _residual(fit, y)
     w = F.lit(1.0) if weight is None else (F.col(weight) if isinstance(weight, str) else weight).cast("double")
     scored = df.select(w.alias("_w"), r.alias("_r"),
@@ -155,6 +159,8 @@ def fit_statistics(df: DataFrame, fit: LinearFit, y: Column | str) -> dict:
     """R², adjusted R², Gaussian log-likelihood, AIC, BIC, residual skewness and kurtosis."""
     m = residual_moments(df, fit, y)
     n, k = m["n"], fit.k
+    if not n:
+        return {"n_obs": 0}
     rss = m["s2"]
     tss = m["syy"] - m["sy"] ** 2 / n
     mean_r = m["s1"] / n

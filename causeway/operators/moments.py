@@ -80,7 +80,8 @@ def gram_pass(
     out: dict[tuple, Gram] = {}
     for r in collect_small(grouped):
         key = tuple(r[b] for b in by)
-        if r["_n"] is None:
+        if r["_n"] is None:  # no rows at all
+            out[key] = Gram(0.0, np.zeros((p, p)), np.zeros(p), 0.0, 0.0)
             continue
         xtx = np.zeros((p, p))
         xty = np.zeros(p)

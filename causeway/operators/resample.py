@@ -13,16 +13,22 @@ key, so they do not depend on partitioning or on task retries.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from causeway.functions.randomness import hash_uniform
 from causeway.operators.ranking import positions
+from causeway.session import collect_small
+
+# Equal ranges of the hash in which rows are counted before some of them are ordered.
+RANGES = 4096
 
 
 def _draws(kind: str, reps: int, seed: int, p: float):
@@ -63,18 +69,47 @@ def replicate_counts(
     ).drop("_draws").withColumn("rep", F.col("rep") + 1)
 
 
+def _places(df: DataFrame, key: Sequence[str], by: str | None, wanted: Callable[[int], list[int]]) -> dict[object, list[Row]]:
+    """The rows (``_u`` and ``key``) at some ranks of each stratum in the order of ``_u``; ``wanted`` gives them for its size.
+
+    Counts in narrow ranges of ``_u`` show which range holds each rank, so only those ranges are ordered.
+    """
+    stratum = F.col(by) if by else F.lit(0)
+    marked = df.select(stratum.alias("_stratum"), F.floor(F.col("_u") * RANGES).alias("_range"), "_u", *key)
+    counts: dict[object, list[tuple[int, int]]] = {}
+    for row in collect_small(marked.groupBy("_stratum", "_range").count().orderBy("_range")):
+        counts.setdefault(row["_stratum"], []).append((row["_range"], row["count"]))
+    targets = []
+    for name, ranges in counts.items():
+        ends = np.cumsum([n for _, n in ranges])
+        for rank in wanted(int(ends[-1])):
+            if rank > 0:
+                at = int(np.searchsorted(ends, rank))
+                targets.append((name, ranges[at][0], rank - int(ends[at]) + ranges[at][1]))
+    found: dict[object, list[Row]] = {name: [] for name in counts}
+    if targets:
+        inside = [F.col("_stratum").eqNullSafe(F.lit(name)) & (F.col("_range") == number) for name, number, _ in targets]
+        ranked, _ = positions(marked.where(reduce(or_, inside)), ["_u", *key], by=["_range"] if by is None else ["_stratum", "_range"])
+        hits = [held & (F.col("pos") == rank) for held, (_, _, rank) in zip(inside, targets)]
+        for row in ranked.where(reduce(or_, hits)).orderBy("_u", *key).collect():  # one row for each target
+            found[row["_stratum"]].append(row)
+    return found
+
+
+def _beyond(row: Row, key: Sequence[str]) -> Column:
+    """1 for rows after ``row`` in the order of ``_u`` and ``key``, else 0."""
+    return (F.struct("_u", *key) > F.struct(*[F.lit(row[c]).alias(c) for c in ("_u", *key)])).cast("int")
+
+
 def exact_split(df: DataFrame, fraction: float, seed: int, key: Sequence[str], out: str = "is_test") -> DataFrame:
-    """Mark exactly ``round(fraction·n)`` rows, chosen by hash order, as held out.
+    """Mark exactly ``round(fraction·n)`` rows, the first in hash order, as held out.
 
-    Uses a distributed rank of the hash, so the held-out size is exact without
-    collecting rows.
+    One row, found from counts, separates the two parts, so the table is neither sorted nor shuffled.
     """
-    u = hash_uniform(seed, *key)
-    ranked, sizes = positions(df.withColumn("_u", u), ["_u", *key], out="_pos")
-    total = sizes.collect()
-    n = int(total[0]["n"]) if total else 0
-    cut = int(np.floor(n * fraction + 0.5))
-    return ranked.withColumn(out, (F.col("_pos") <= F.lit(cut)).cast("int")).drop("_u", "_pos")
+    drawn = df.withColumn("_u", hash_uniform(seed, *key))
+    last = _places(drawn, key, None, lambda n: [int(np.floor(n * fraction + 0.5))]).get(0)
+    mark = F.lit(1) - _beyond(last[0], key) if last else F.lit(0)
+    return drawn.withColumn(out, mark.cast("int")).drop("_u")
 
 
 def assign_folds(
@@ -85,14 +120,18 @@ def assign_folds(
     stratify: str | None = None,
     out: str = "fold",
 ) -> DataFrame:
-    """Fold 0..k−1 per row: shuffled by hash, then dealt round-robin within each stratum.
+    """Fold 0..k−1 per row: consecutive parts of the hash order within each stratum.
 
-    Fold sizes differ by at most one within a stratum.
+    Fold sizes differ by at most one within a stratum. As in ``exact_split``, a few rows found from counts separate the folds.
     """
-    u = hash_uniform(seed, *key)
-    by = [stratify] if stratify else []
-    ranked, _ = positions(df.withColumn("_u", u), ["_u", *key], by=by, out="_pos")
-    return ranked.withColumn(out, ((F.col("_pos") - 1) % k).cast("int")).drop("_u", "_pos")
+    drawn = df.withColumn("_u", hash_uniform(seed, *key))
+    places = _places(drawn, key, stratify, lambda n: [n // k * i + min(i, n % k) for i in range(1, k)])
+    fold = F.lit(None).cast("int")
+    for name, rows in places.items():
+        # Strata smaller than k leave the last folds empty: their separating rows coincide and count once.
+        number = sum((_beyond(row, key) for row in dict.fromkeys(rows)), F.lit(0))
+        fold = F.when((F.col(stratify) if stratify else F.lit(0)).eqNullSafe(F.lit(name)), number).otherwise(fold)
+    return drawn.withColumn(out, fold.cast("int")).drop("_u")
 
 
 def percentile_interval(values: Sequence[float], lo: float = 0.025, hi: float = 0.975) -> tuple[float, float]:

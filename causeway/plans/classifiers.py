@@ -249,7 +249,10 @@ def pruned_tree_cv(spark: SparkSession, data_dir: str, k: int = PRUNING_FOLDS) -
         return pd.DataFrame({"accuracy": [hits / held.sum() if held.sum() else np.full(len(alphas), np.nan)]})
 
     cells = count_cells(folded, names, ["y"], group="fold", groups=k)
-    means = np.nanmean(list(grow_in_tasks(split, cells, k, grow, "accuracy array<double>").toPandas()["accuracy"]), axis=0)
+    scores = np.array(list(grow_in_tasks(split, cells, k, grow, "accuracy array<double>").toPandas()["accuracy"]), float)
+    if np.isnan(scores).all():
+        return spark.createDataFrame([], PRUNE_SCHEMA)
+    means = np.nanmean(scores, axis=0)
     best = int(np.argmax(means))
     rows = [{"alpha": float(alpha), "leaves": int(leaves), "mean_accuracy": float(means[i]), "is_best": i == best}
             for i, (alpha, leaves) in enumerate(zip(alphas, path["leaves"]))]
@@ -280,6 +283,8 @@ def smote_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     split, names = _split(spark, data_dir, 0.3, False, "forest_split")
     balanced = smote_oversample(spark, data_dir)
+    if balanced.isEmpty():
+        return small_frame(spark, [{"n_train": 0, "n_test": split.where("is_test = 1").count()}], HOLDOUT_SCHEMA)
     train = _assemble(balanced, names)
     gbt = GBTClassifier(
         labelCol="y", featuresCol="features", lossType="logistic", maxIter=BOOST_ROUNDS, maxDepth=BOOST_DEPTH,

@@ -38,7 +38,7 @@ def ordered_blocks(df: DataFrame, order: list[str], features: list[str], label:
     """Moments of ``count`` consecutive blocks of the ordered rows, whose sizes differ by one at most, larger ones first."""
     ranked, sizes = positions(df.select(*dict.fromkeys([*order, *features, label])), order, out="_at")
     total = sizes.first()
-    size, more = divmod(int(total["n"]) if total else 0, count)
+    size, more = divmod(int(total["n"] or 0) if total else 0, count)
     ends = np.cumsum([size + (i < more) for i in range(count)])
     block = sum(((F.col("_at") > int(end)).cast("int") for end in ends[:-1]), F.lit(0))
     grams = gram_pass(ranked.withColumn("_block", block), [intercept(), *map(column_term, features)], label, by=["_block"])

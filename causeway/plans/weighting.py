@@ -93,7 +93,7 @@ def fit_propensity(
         "_model", "n", "s", F.lit(1.0).alias(names[0]), *[t.expr.alias(nm) for t, nm in zip(std, names[1:])]
     ).cache()
     try:
-        ids = [r["_model"] for r in collect_small(design.select("_model").distinct())]
+        ids = [r["_model"] for r in collect_small(design.select("_model").distinct())] or [0]  # a model without rows scores none
         models = {int(i): LogitModel(mask=np.ones(len(names), dtype=bool), l2=l2) for i in ids}
         fit_logits(design, names, models)
     finally:
@@ -413,6 +413,8 @@ def _aipw_interval(spark: SparkSession, data_dir: str, reps: int, seed: int) ->
             if f1 is None or f0 is None:
                 continue
             spark_rows.append((int(rep), *[float(v) for v in b], *[float(v) for v in f1.beta], *[float(v) for v in f0.beta]))
+        if not spark_rows:
+            return percentile_interval([])
         p, q = len(std) + 1, len(terms)
         names = ["rep", *[f"_e{j}" for j in range(p)], *[f"_a{j}" for j in range(q)], *[f"_c{j}" for j in range(q)]]
         coefs = spark.createDataFrame(pd.DataFrame(spark_rows, columns=names))
