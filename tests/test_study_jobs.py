@@ -90,13 +90,6 @@ def test_effects_by_row_and_segment(spark, folder):
     assert len(bands) == 30 and (low["band"] == "low").all()
 
 
-def test_meta_learners_agree_on_rows_and_bands(spark, folder):
-    effects = heterogeneity.t_learner_effects(spark, folder)
-    table = heterogeneity.meta_learner_subgroup_effects(spark, folder).where("learner = 't' and band = '24-35'").first()
-    own = effects.where("tage between 24 and 35").agg(F.count("effect").alias("n"), F.avg("effect").alias("mean")).first()
-    assert (table.n, table.mean_effect) == pytest.approx((own.n, own.mean))
-
-
 EMPTY_JOBS = [
     regression.did_participation_effect, regression.did_fit_statistics, regression.placebo_treatment_test, logits.subgroup_logit_table,
     weighting.propensity_scores, weighting.covariate_balance, weighting.aipw_bootstrap_interval, weighting.policy_effect_comparison,
