@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from causeway.functions.randomness import hash_uniform
 from causeway.operators.ranking import positions
-from causeway.session import collect_small
+from causeway.session import collect_small, shared_dir
 
 # Equal ranges of the hash in which rows are counted before some of them are ordered.
 RANGES = 4096
@@ -131,7 +131,9 @@ def assign_folds(
         # Strata smaller than k leave the last folds empty: their separating rows coincide and count once.
         number = sum((_beyond(row, key) for row in dict.fromkeys(rows)), F.lit(0))
         fold = F.when((F.col(stratify) if stratify else F.lit(0)).eqNullSafe(F.lit(name)), number).otherwise(fold)
-    return drawn.withColumn(out, fold.cast("int")).drop("_u")
+    # Later joins and models then see a plain column; planning them on this expression takes very long.
+    shared_dir(df.sparkSession)
+    return drawn.withColumn(out, fold.cast("int")).drop("_u").checkpoint()
 
 
 def percentile_interval(values: Sequence[float], lo: float = 0.025, hi: float = 0.975) -> tuple[float, float]:
