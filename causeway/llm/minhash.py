@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from causeway.llm.graph import components
-from causeway.llm.shingles import mixed, normal_words, shingle_hashes
+from causeway.llm.shingles import distinct, mixed, normal_words, shingle_hashes
 from causeway.llm.steps import scan, utf8, written
 
 BANDS = 8
@@ -57,7 +57,7 @@ def sketches(docs: DataFrame) -> DataFrame:
             counts, digests, keys, marks = [], [], [], []
             for text in batch["text"]:
                 words = normal_words(text)
-                own = np.unique(shingle_hashes(words))
+                own = distinct(shingle_hashes(words))
                 counts.append(len(own))
                 digests.append(hashlib.blake2b(b" ".join(words), digest_size=16).digest())
                 lowest = lowest_hashes(own)
@@ -86,7 +86,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                     continue
                 for text in (x, y):
                     if text not in sets:
-                        sets[text] = np.unique(shingle_hashes(normal_words(text)))
+                        sets[text] = distinct(shingle_hashes(normal_words(text)))
                 common = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
                 kept.append(100 * common >= percent * (len(sets[x]) + len(sets[y]) - common))
             yield {k: [v for v, ok in zip(batch[k], kept) if ok] for k in ("a", "b")}
@@ -203,7 +203,7 @@ def _block_links(apart: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     def rows_of(batches):
         for batch in batches:
             for sides in zip(batch["left_members"], batch["right_members"]):
-                links = joining_links(*([(m["node"], m["group"], np.unique(shingle_hashes(normal_words(m["text"])))) for m in side] for side in sides), percent)
+                links = joining_links(*([(m["node"], m["group"], distinct(shingle_hashes(normal_words(m["text"])))) for m in side] for side in sides), percent)
                 yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
 
     return written(scan(both.select("left_members", "right_members"), rows_of, "a long, b long"), "confirmed")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from causeway.llm.shingles import distinct
 from causeway.llm.steps import bucketed, groups_for, scan, utf8, written
 
 PACK_BYTES = 2**20
@@ -102,8 +103,8 @@ def with_answers(packed: DataFrame, keys_of: Callable[[bytes, list[int]], np.nda
 
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:
     own = [np.frombuffer(a, "<u4") for a in rows["keys"]]
-    every = np.sort(np.concatenate([np.unique(a) for a in own]))
-    shared = np.append(np.unique(every[1:][every[1:] == every[:-1]]).astype(np.int64), -1)
+    every = np.sort(np.concatenate([distinct(a) for a in own]))
+    shared = np.append(distinct(every[1:][every[1:] == every[:-1]]).astype(np.int64), -1)
     bits = [np.packbits(shared[np.searchsorted(shared[:-1], a)] == a).tobytes() for a in own]
     return rows[["pack", "group"]].assign(bits=bits)
 
@@ -118,5 +119,5 @@ def known_elsewhere(keys: np.ndarray, answers: list[dict], groups: int) -> np.nd
 
 def in_several(place: np.ndarray, document: np.ndarray, size: int) -> np.ndarray:
     """For each of ``size`` keys, whether it is at the ``place`` of more than one ``document`` of the pack."""
-    pairs = np.unique(place.astype(np.int64) * (int(document.max(initial=0)) + 1) + document)
+    pairs = distinct(place.astype(np.int64) * (int(document.max(initial=0)) + 1) + document)
     return np.bincount(pairs // (int(document.max(initial=0)) + 1), minlength=size) > 1

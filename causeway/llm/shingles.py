@@ -30,6 +30,12 @@ def mixed(hashes: np.ndarray, seed: int = 0) -> np.ndarray:
     return out ^ (out >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; several times as fast as numpy's unique, which hashes integers first."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def normal_words(text: bytes | None) -> list[bytes]:
     """Words between ASCII white space, with A-Z in lower case."""
     return text.lower().split() if text else []
@@ -46,3 +52,12 @@ def shingle_hashes(words: list[bytes], size: int = SHINGLE_WORDS) -> np.ndarray:
     starts = np.concatenate([[0], spaces + 1])[: len(words) - size + 1]
     ends = np.concatenate([spaces, [len(text)]])[size - 1 :]
     return mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(text))[starts])
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` hashes, in order."""
+    if len(hashes) < size:
+        return np.empty(0, np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _power(_FACTOR, len(hashes)))])
+    runs = len(hashes) - size + 1
+    return mixed((sums[size:] - sums[:runs]) * _power(_INVERSE, runs))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from causeway.session import table_path
 
 
+BATCH_BYTES = 2**23
+
+
 def utf8(column: str) -> Column:
     """The UTF-8 bytes of a string column; null stays null."""
     return F.col(column).cast("binary")
@@ -22,6 +26,7 @@ def scan(df: DataFrame, rows_of: Callable[[Iterator[dict]], Iterator[dict]], sch
 
     ``rows_of`` gets an iterator over batches, each a dict of column lists, and yields dicts of column
     lists with the columns of ``schema``. It is called once per task, so it may keep state between batches.
+    Batches of long texts are split, as Python lists take several times the memory of Arrow columns.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -29,13 +34,29 @@ def scan(df: DataFrame, rows_of: Callable[[Iterator[dict]], Iterator[dict]], sch
     arrow = to_arrow_schema(spark.createDataFrame([], schema).schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ({name: batch.column(i).to_pylist() for i, name in enumerate(batch.schema.names)} for batch in batches)
+        parts = (part for batch in batches for part in _parts(batch))
+        columns = ({name: part.column(i).to_pylist() for i, name in enumerate(part.schema.names)} for part in parts)
         for out in rows_of(columns):
             yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
+        _release_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about BATCH_BYTES; an empty batch is one part."""
+    rows = max(1, batch.num_rows * BATCH_BYTES // max(batch.nbytes, BATCH_BYTES))
+    return (batch.slice(at, rows) for at in range(0, max(batch.num_rows, 1), rows))
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system; a worker that waits for its next task would keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim:
+        trim(0)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared folder and read it back, which cuts its lineage.
 

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from rows import ODD_TEXTS, documents
 
@@ -40,3 +42,9 @@ def test_odd_rows(spark, tmp_path):
         spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / name / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path / "odd")).count() > 5
     assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_without_language_labels_all_documents_stay(spark, tmp_path):
+    draw = random.Random(3)
+    docs = documents(spark, [_words(draw, 30) for _ in range(20)]).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == 20
