@@ -20,8 +20,11 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a letter and those in no language that the labelled documents teach."""
-    found = language_id.predict(docs.select(*COLUMNS), language_id.train(docs))
+    """Drop texts without a letter and those in no language that the labelled documents teach. Without labels all documents stay."""
+    network = language_id.train(docs)
+    if network is None:
+        return docs.select(*COLUMNS)
+    found = language_id.predict(docs.select(*COLUMNS), network)
     return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*COLUMNS)
 
 
