@@ -120,6 +120,8 @@ def test_cells_are_counted_by_group_and_bounded(spark):
     assert cells.rows.tolist() == [[1, 2], [1, 0]] and cells.positives["y"].tolist() == [[1, 1], [0, 0]]
     with pytest.raises(ValueError, match="bins"):
         count_cells(df, ["a", "b"], ["y"], limit=1)
+    # The limit is on cells, and the counts of all groups of a cell are one row.
+    assert len(count_cells(df, ["a", "b"], ["y"], "g", 2, limit=2).rows) == 2
 
 
 def test_classifier_jobs_keep_their_laws(spark, data_root):
