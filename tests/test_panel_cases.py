@@ -38,6 +38,12 @@ def test_ingest_normalises_dedupes_and_keeps_latest(spark):
     assert bad == {5: "bad_ssuid", 6: "bad_wave", 7: "bad_refmon", 8: "bad_month"}
 
 
+def test_input_files_are_not_sorted_before_they_are_dealt_out(spark):
+    plan = current_person_months(frame(spark, [row(1, "1", 1, 1, 2001, 1)]))._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.rsplit("Exchange hashpartitioning", 1)
+    assert "Sort" in above and "Sort" not in below and "Exchange hashpartitioning" not in above
+
+
 def test_parse_month_formats(spark):
     df = spark.createDataFrame(
         [("2004-07",), ("2004-7",), ("2004-07-01",), (" 2004-07",), ("",), ("remark, month not confirmed",), ("2004-13",), (None,)],
