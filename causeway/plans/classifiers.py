@@ -1,6 +1,6 @@
 """Participation classifiers: random forest, entropy trees, pruning, and boosted trees.
 
-Trees and forests grow on counted cells of equal features; boosting is MLlib's. Splits into training and held-out
+Trees, forests and boosted trees grow on counted cells of equal features. Splits into training and held-out
 rows come from a distributed rank of a row hash, so their sizes are exact and
 do not depend on partitioning. Boosted trees train on rows balanced by SMOTE;
 the held-out rows are set aside before balancing and hold no synthetic rows.
@@ -12,13 +12,12 @@ import threading
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from causeway.functions.randomness import hash_uniform
+from causeway.operators.boosting import boosted_log_odds, in_bins
 from causeway.operators.linear import small_frame
 from causeway.operators.moments import Term
 from causeway.operators.oversample import smote
@@ -37,6 +36,7 @@ BOOST_ROUNDS = 200
 BOOST_DEPTH = 3
 BOOST_STEP = 0.05
 BOOST_SUBSAMPLE = 0.8
+BOOST_MIN_SPLIT = 10
 _MODELS: dict = {}
 _LOCK = threading.RLock()
 
@@ -65,10 +65,6 @@ def classifier_rows(spark: SparkSession, data_dir: str, standardise: bool = Fals
     return table, names
 
 
-def _assemble(df: DataFrame, names: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=names, outputCol="features").transform(df)
-
-
 def _split(spark: SparkSession, data_dir: str, fraction: float, standardise: bool, name: str) -> tuple[DataFrame, list[str]]:
     rows, names = classifier_rows(spark, data_dir, standardise)
     return _memo(spark, data_dir, name, lambda: exact_split(rows, fraction, SEED, ["rec_id"])), names
@@ -278,25 +274,24 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 def smote_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """200 rounds of depth-3 boosted trees on the log-loss, trained on SMOTE-balanced rows.
 
-    Learning rate 0.05 and a row subsample of 0.8 per round. Scored on the
+    Learning rate 0.05, a row subsample of 0.8 per round and at least ten rows to split. Scored on the
     held-out original rows; ``mse`` of 0/1 predictions is ``1 − accuracy``.
     """
     split, names = _split(spark, data_dir, 0.3, False, "forest_split")
     balanced = smote_oversample(spark, data_dir)
     if balanced.isEmpty():
         return small_frame(spark, [{"n_train": 0, "n_test": split.where("is_test = 1").count()}], HOLDOUT_SCHEMA)
-    train = _assemble(balanced, names)
-    gbt = GBTClassifier(
-        labelCol="y", featuresCol="features", lossType="logistic", maxIter=BOOST_ROUNDS, maxDepth=BOOST_DEPTH,
-        stepSize=BOOST_STEP, subsamplingRate=BOOST_SUBSAMPLE, maxBins=MAX_BINS, minInstancesPerNode=1,
-        featureSubsetStrategy="all", seed=SEED,
-    )
-    model = gbt.fit(train)
-    test = _assemble(split.where(F.col("is_test") == 1), names)
-    scored = model.transform(test).agg(
-        F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("y")).cast("double")).alias("acc")
-    ).first()
-    acc = scored["acc"]
-    row = {"n_train": balanced.count(), "n_test": int(scored["n"]), "accuracy": acc,
-           "mse": 1 - acc if acc is not None else None}
+    columns = ["y", *[F.col(name).cast("double").alias(name) for name in names]]
+    every = balanced.select(*columns, F.lit(0).alias("is_test")).unionByName(split.where("is_test = 1").select(*columns, "is_test"))
+    cells = _cells(in_bins(every, names, MAX_BINS), names)
+
+    def boost(cells: Cells, _: np.ndarray, task: int) -> pd.DataFrame:
+        odds = boosted_log_odds(cells, cells.rows[:, 0], cells.positives["y"][:, 0], BOOST_ROUNDS, BOOST_DEPTH, BOOST_STEP,
+                                BOOST_SUBSAMPLE, BOOST_MIN_SPLIT, np.random.default_rng([SEED, task]))
+        return pd.DataFrame({"odds": [odds]})
+
+    odds = np.array(grow_in_tasks(split, cells, 1, boost, "odds array<double>").first()["odds"])
+    n_train, n_test = (int(n) for n in cells.rows.sum(axis=0))
+    accuracy = _hits(cells, odds > 0)
+    row = {"n_train": n_train, "n_test": n_test, "accuracy": accuracy, "mse": None if accuracy is None else 1 - accuracy}
     return small_frame(spark, [row], HOLDOUT_SCHEMA)
