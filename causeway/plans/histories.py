@@ -9,7 +9,7 @@ from causeway.functions.codes import make_month
 from causeway.operators.ingest import PERSON_KEY
 from causeway.operators.panel import person_ids
 from causeway.plans.preparation import ANALYSIS_PANEL_CTE, CURRENT_PERSON_MONTHS_CTE
-from causeway.plans.study import current_table, panel_table, tables
+from causeway.plans.study import current_by_person, current_table, panel_table, tables
 from causeway.session import small
 
 
@@ -71,8 +71,7 @@ def labour_force_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labour_force_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's unbroken stretches in or out of the labour force, and whether their beginning and end were observed."""
-    current = current_table(spark, data_dir)
-    seen = current.where(F.col("rmesr") != -1)
+    seen = current_by_person(spark, data_dir).where(F.col("rmesr") != -1)
     inside = F.coalesce(F.col("rmesr").between(1, 7), F.lit(False)).cast("int")
     months = seen.groupBy(*PERSON_KEY, make_month("rhcalyr", "rhcalmn").alias("date")).agg(F.max(inside).alias("rm_lfp"))
     person = Window.partitionBy(*PERSON_KEY).orderBy("date")
@@ -90,7 +89,7 @@ def labour_force_spells(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("follows", "date").alias("start_seen"),
         F.max_by("followed", "date").alias("end_seen"),
     )
-    return spells.join(person_ids(current), list(PERSON_KEY)).select(
+    return spells.join(person_ids(current_table(spark, data_dir)), list(PERSON_KEY)).select(
         "person_id", "spell", "rm_lfp", "start_date", "end_date", "months", "start_seen", "end_seen"
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from causeway.operators.describe import describe_numeric, profile_columns
 from causeway.operators.ingest import delivery_quality
 from causeway.operators.panel import person_summary, with_event_time, with_person_windows
-from causeway.plans.study import current_table, panel_table, quarantine_table, tables
+from causeway.plans.study import current_by_person, current_table, panel_table, quarantine_table, tables
 
 NUMERIC_SURVEY_COLUMNS = [
     "spanel", "epppnum", "swave", "srefmon", "rhcalyr", "rhcalmn", "tfipsst", "esex", "wpfinwgt",
@@ -46,7 +46,7 @@ def describe_survey_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def birth_reference_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current person-month: months since the birth and the reference month around it."""
-    derived = with_person_windows(with_event_time(current_table(spark, data_dir)))
+    derived = with_person_windows(with_event_time(current_by_person(spark, data_dir)))
     return derived.select(
         "rec_id", "date", "birth_date", "birth", "birth_seen", "ref_month_ns", "ref_month"
     )

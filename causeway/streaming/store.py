@@ -87,9 +87,10 @@ class CurrentStore:
     def current(self, persons: DataFrame | None = None) -> DataFrame:
         """The latest record of each person-month, of all persons or of those given by their keys."""
         records = self.records()
+        rows = records.count()
         if persons is not None:
             records = of_persons(records, persons)
-        return latest_per_key(records).select(*PERSON_MONTH_COLUMNS)
+        return latest_per_key(records, rows).select(*PERSON_MONTH_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_path).dropDuplicates(["rec_id"]).select(

@@ -3,8 +3,9 @@
 import datetime as dt
 
 from causeway.functions.codes import days_to_months, parse_month
+from causeway.operators import ingest
 from causeway.operators.ingest import current_person_months, quarantine
-from causeway.operators.panel import with_event_time, with_person_windows
+from causeway.operators.panel import analysis_panel, with_event_time, with_person_windows
 from causeway.sources.survey import PERSON_MONTH_SCHEMA
 
 T0 = dt.datetime(2010, 1, 1)
@@ -44,6 +45,21 @@ def test_input_files_are_not_sorted_before_they_are_dealt_out(spark):
     assert "Sort" in above and "Sort" not in below and "Exchange hashpartitioning" not in above
 
 
+def test_many_rows_go_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_A_TASK", 10)
+    rows = [row(i, str(i), 1, 1, 2001, 1) for i in range(300)]
+    assert current_person_months(frame(spark, rows)).rdd.getNumPartitions() == 30  # the session asks for 8
+
+
+def test_the_panel_is_built_with_one_shuffle_of_all_columns(spark):
+    raw = frame(spark, [row(1, "1", 1, 1, 2001, 1)])
+    states = spark.createDataFrame([(6, "California")], "state_code int, state_name string")
+    starts = spark.createDataFrame([(6, dt.date(2004, 7, 1))], "state_code int, start_date date")
+    panel = analysis_panel(current_person_months(raw), states, starts, [6], persons=raw)
+    plan = panel._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(spanel") == 2  # the rows, and the numbered persons
+
+
 def test_parse_month_formats(spark):
     df = spark.createDataFrame(
         [("2004-07",), ("2004-7",), ("2004-07-01",), (" 2004-07",), ("",), ("remark, month not confirmed",), ("2004-13",), (None,)],
