@@ -73,7 +73,7 @@ def _panel_core(current: DataFrame, state_codes: DataFrame, policy_calendar: Dat
 
 def refresh_panel(store: CurrentStore, panel: PartTable, persons: DataFrame, tables: SurveyTables, treated: Sequence[int]) -> None:
     """Add the panel rows of ``persons`` anew as a part of the stored panel; other persons' rows aren't touched."""
-    core = _panel_core(store.current(persons), tables.state_codes(), tables.policy_calendar(), treated)
+    core = _panel_core(store.current_of(persons), tables.state_codes(), tables.policy_calendar(), treated)
     # A row without an outcome for each person, so that one whose last panel row has gone is replaced too.
     panel.append(core.unionByName(persons, allowMissingColumns=True))
     if len(panel.parts()) > PARTS:
@@ -88,7 +88,8 @@ def _latest_rows(panel: PartTable) -> DataFrame:
 
 def refreshed_panel(store: CurrentStore, panel: PartTable) -> DataFrame:
     """The stored panel with person ids recomputed over all current persons (ids of others may shift)."""
-    return _latest_rows(panel).join(person_ids(store.current()), list(PERSON_KEY)).select(*PANEL_COLUMNS)
+    # Superseded records belong to the same persons, so there is no need to find the current ones.
+    return _latest_rows(panel).join(person_ids(store.records()), list(PERSON_KEY)).select(*PANEL_COLUMNS)
 
 
 def incremental_panel_refresh(spark: SparkSession, data_dir: str, n_batches: int = 8) -> DataFrame:

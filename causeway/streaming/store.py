@@ -14,11 +14,11 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from causeway.operators.ingest import PERSON_KEY, current_person_months, latest_per_key, with_reason
-from causeway.session import shared_dir, table_path
+from causeway.session import shared_dir, small, table_path
 from causeway.sources.survey import PERSON_MONTH_COLUMNS, PERSON_MONTH_SCHEMA
 
 # Parts after which they are written together as one.
@@ -58,10 +58,10 @@ class PartTable:
         return self.spark.read.parquet(*parts) if parts else None
 
 
-def of_persons(rows: DataFrame, persons: DataFrame) -> DataFrame:
-    """The rows of the persons with the given keys; a missing part of a key matches a missing one."""
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in PERSON_KEY]
-    return rows.join(persons.select(*[F.col(k).alias(f"_{k}") for k in PERSON_KEY]), reduce(and_, same), "left_semi")
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with one of ``keys`` in all of its columns; a missing value matches a missing one."""
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys.columns]
+    return rows.join(keys.toDF(*[f"_{k}" for k in keys.columns]), reduce(and_, same), "left_semi")
 
 
 @dataclass
@@ -84,14 +84,28 @@ class CurrentStore:
         stored = self.table.read()
         return self.spark.createDataFrame([], PERSON_MONTH_SCHEMA) if stored is None else stored.select(*PERSON_MONTH_COLUMNS)
 
-    def current(self, persons: DataFrame | None = None) -> DataFrame:
-        """The latest record of each person-month, of all persons or of those given by their keys."""
+    def current(self, waves: DataFrame | None = None) -> DataFrame:
+        """The latest record of each person-month, of all or of those in ``waves``, which has some columns of their key and few rows."""
         records = self.records()
         rows = records.count()
-        if persons is not None:
-            records = of_persons(records, persons)
+        if waves is not None:
+            records = matching(records, small(waves))
         return latest_per_key(records, rows).select(*PERSON_MONTH_COLUMNS)
 
+    def current_of(self, persons: DataFrame) -> DataFrame:
+        """The latest record of each person-month of the persons with the given keys.
+
+        The keys are dealt out together with the records, so that these are shuffled once. Other survey panels are left out before.
+        """
+        records = self.records()
+        rows = records.count()
+        records = matching(records, small(persons.select("spanel").distinct()))
+        named = persons.select(*PERSON_KEY, F.lit(True).alias("_wanted"))
+        latest = latest_per_key(records.unionByName(named, allowMissingColumns=True), rows)
+        wanted = F.max("_wanted").over(Window.partitionBy(*PERSON_KEY))
+        # Every stored record has a wave; the keys have none.
+        return latest.withColumn("_wanted", wanted).where("_wanted and swave is not null").select(*PERSON_MONTH_COLUMNS)
+
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_path).dropDuplicates(["rec_id"]).select(
             "rec_id", "source_file", "reason"

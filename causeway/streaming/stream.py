@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from causeway.functions.codes import make_month
 from causeway.session import small
 from causeway.sources.survey import PERSON_MONTH_SCHEMA
-from causeway.streaming.store import CurrentStore, of_persons
+from causeway.streaming.store import CurrentStore, matching
 
 
 def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -65,7 +65,7 @@ def run_rates_stream(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         persons = store.merge(batch, f"r{batch_id:08d}")
-        months = of_persons(store.records(), persons).select(month).where(F.col("date").isNotNull()).distinct()
+        months = matching(store.records(), persons).select(month).where(F.col("date").isNotNull()).distinct()
         counts = monthly_counts(store.current().select("*", month).join(months, "date", "left_semi"), states)
         # A row without a state for each month, so that a month without counted rows is replaced too.
         counts = counts.unionByName(months, allowMissingColumns=True)

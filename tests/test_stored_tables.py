@@ -70,3 +70,17 @@ def test_a_revision_to_another_month_is_counted_there_only(spark, data_root, tmp
         run_rates_stream(spark, str(tmp_path / "landing/*/*.parquet"), kept, str(tmp_path / "rates"), states, str(tmp_path / "progress"), 100)
     got = {(r.date.month, r.n) for r in rates_table(spark, str(tmp_path / "rates")).select(F.to_date("date").alias("date"), "n").collect()}
     assert got == {(6, 1), (7, 1)}
+
+
+def test_records_of_some_persons_are_found_without_a_join_of_all(spark, tmp_path):
+    kept = store.CurrentStore(spark, str(tmp_path / "current"))
+    kept.merge(spark.createDataFrame([record(1, 1, 6), record(2, 2, 6), record(3, 1, 7, day=5)], PERSON_MONTH_SCHEMA), "b0")
+    persons = spark.createDataFrame([(2004, f"{1:012d}", 101)], "spanel long, ssuid string, epppnum long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = kept.current_of(persons)
+        assert [r.rec_id for r in found.collect()] == [3]
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
