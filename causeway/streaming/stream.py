@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from causeway.functions.codes import make_month
-from causeway.session import small
+from causeway.operators.ingest import valid_records
+from causeway.session import shared_dir, small
 from causeway.sources.survey import PERSON_MONTH_SCHEMA
 from causeway.streaming.store import CurrentStore, matching
 
+# The survey month of a record; all persons of a panel share it.
+WAVE_KEY = ["spanel", "swave", "srefmon"]
+
 
 def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Raw person-month rows of files arriving in ``landing``, in arrival order."""
@@ -57,16 +61,20 @@ def run_rates_stream(
 ) -> None:
     """Keep monthly participation counts per state up to date.
 
-    After a batch is merged, all months in which its persons have or had a record are counted anew from the stored table, as a
-    revision may move a record to another month. The counts depend on stored rows alone, so a batch replayed after a stop anywhere gives the same result.
+    After a batch is merged, all months that its waves reach are counted anew from the stored table, as a revision may move a record
+    to another month of its wave. Only waves with records in these months are read for that. The counts depend on stored rows alone,
+    so a batch replayed after a stop anywhere gives the same result.
     """
+    shared_dir(spark)
     states = small(state_codes.select(F.col("state_code").alias("_code"), F.col("state_name").alias("state")))
     month = make_month("rhcalyr", "rhcalmn").alias("date")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        persons = store.merge(batch, f"r{batch_id:08d}")
-        months = matching(store.records(), persons).select(month).where(F.col("date").isNotNull()).distinct()
-        counts = monthly_counts(store.current().select("*", month).join(months, "date", "left_semi"), states)
+        store.merge(batch, f"r{batch_id:08d}")
+        dated = store.records().select(*WAVE_KEY, month).where(F.col("date").isNotNull()).distinct().checkpoint()
+        months = matching(dated, small(valid_records(batch).select(*WAVE_KEY).distinct())).select("date").distinct()
+        waves = matching(dated, months).select(*WAVE_KEY).distinct()
+        counts = monthly_counts(matching(store.current(waves).select("*", month), small(months)), states)
         # A row without a state for each month, so that a month without counted rows is replaced too.
         counts = counts.unionByName(months, allowMissingColumns=True)
         counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(rates_path)

@@ -72,6 +72,22 @@ def test_a_revision_to_another_month_is_counted_there_only(spark, data_root, tmp
     assert got == {(6, 1), (7, 1)}
 
 
+def test_only_months_that_a_batch_reaches_are_counted_anew(spark, data_root, tmp_path):
+    kept = store.CurrentStore(spark, str(tmp_path / "current"))
+    states = SurveyTables(spark, str(data_root / "sf0.001")).state_codes()
+    later = record(3, 1, 10)
+    later = (*later[:4], 2, *later[5:])  # the next wave of person 1
+    before = {}
+    for i, rows in enumerate([[record(1, 1, 6), record(2, 2, 6)], [later]]):
+        before = files_in(tmp_path / "rates")
+        spark.createDataFrame(rows, PERSON_MONTH_SCHEMA).write.parquet(str(tmp_path / "landing" / str(i)))
+        run_rates_stream(spark, str(tmp_path / "landing/*/*.parquet"), kept, str(tmp_path / "rates"), states, str(tmp_path / "progress"), 100)
+    after = files_in(tmp_path / "rates")
+    counted = [name for name in before if "date=" in name]
+    assert counted and all(after.get(name) == before[name] for name in counted)
+    assert {(r.date.month, r.n) for r in rates_table(spark, str(tmp_path / "rates")).collect()} == {(6, 2), (10, 1)}
+
+
 def test_records_of_some_persons_are_found_without_a_join_of_all(spark, tmp_path):
     kept = store.CurrentStore(spark, str(tmp_path / "current"))
     kept.merge(spark.createDataFrame([record(1, 1, 6), record(2, 2, 6), record(3, 1, 7, day=5)], PERSON_MONTH_SCHEMA), "b0")
