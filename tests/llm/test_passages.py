@@ -76,6 +76,23 @@ def test_a_partial_quote_before_full_copies_hides_none(spark, monkeypatch, pack)
     assert sum(r.n_repeated > 0 for r in rows.values()) == len(copies)
 
 
+@pytest.mark.parametrize("part", [1024, 5])
+def test_partial_quotes_hide_no_near_copy(spark, monkeypatch, part):
+    monkeypatch.setattr(passages, "_PART", part)
+    draw = random.Random(21)
+    texts, copies = [], []
+    for _ in range(12):
+        passage = _words(draw, 50)
+        near = [*passage[:5], "changed", *passage[6:]]
+        for piece in (*[passage[:40], passage[10:], passage[5:45]] * 8, passage, near):
+            before, after = _words(draw, 60), _words(draw, 60)
+            texts.append(" ".join([*before, *piece, *after]))
+        copies.append((len(texts) - 1, len(texts) - 2, " ".join([*before, *after])))
+    rows = {r.doc_id: r for r in passages.remove_repeated_passages(documents(spark, texts)).collect()}
+    assert [(i, [p.source for p in rows[i].passages], " ".join(rows[i].kept.split())) for i, _, _ in copies] == [(i, [s], kept) for i, s, kept in copies]
+    assert sum(r.n_repeated > 0 for r in rows.values()) == len(copies)
+
+
 def test_odd_rows(spark):
     docs = with_odd_columns(documents(spark, ODD_TEXTS), "pack", "item", "key", "kept")
     nameless = docs.selectExpr("cast(null as long) doc_id", "* except (doc_id)")
